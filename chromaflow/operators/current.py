@@ -31,3 +31,45 @@ def export_stats(sheet: DataFrame, key: str = "feature_id", ts: str = "exported_
         F.count(F.lit(1)).cast("int").alias("n_rows"),
         F.count_distinct(ts).cast("int").alias("n_exports"),
     )
+
+
+# Columns kept per export in the current-feature table.
+EXPORT_PAYLOAD = ["ord", "confidence_level", "keep"]
+
+
+def export_rows(batch: DataFrame, payload: list[str] = EXPORT_PAYLOAD) -> DataFrame:
+    """Collapse a batch of sheet rows to one row per export (feature_id, exported_at).
+
+    Rows equal in both keys are copies, so any of them carries the payload;
+    ``n_rows`` counts the copies.
+    """
+    return batch.groupBy("feature_id", "exported_at").agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.first(c).alias(c) for c in payload])
+
+
+def merge_exports(existing: DataFrame | None, batch_exports: DataFrame) -> DataFrame:
+    """Union of two export tables; an export seen in both adds its row counts."""
+    if existing is None:
+        return batch_exports
+    payload = [c for c in batch_exports.columns if c not in ("feature_id", "exported_at", "n_rows")]
+    both = existing.unionByName(batch_exports)
+    return both.groupBy("feature_id", "exported_at").agg(
+        F.sum("n_rows").alias("n_rows"), *[F.first(c).alias(c) for c in payload])
+
+
+def current_from_exports(exports: DataFrame, payload: list[str] = EXPORT_PAYLOAD) -> DataFrame:
+    """One row per feature: payload of the latest export, first export time, rows and exports.
+
+    A late row (earlier export time) adds to the counts but never replaces
+    the latest export, whatever order the batches came in.
+    """
+    w = Window.partitionBy("feature_id")
+    latest = F.row_number().over(w.orderBy(F.col("exported_at").desc()))
+    return (exports
+            .withColumn("first_exported_at", F.min("exported_at").over(w))
+            .withColumn("total_rows", F.sum("n_rows").over(w))
+            .withColumn("n_exports", F.count(F.lit(1)).over(w))
+            .withColumn("_latest", latest)
+            .filter("_latest = 1")
+            .selectExpr("feature_id", *payload[:1], "exported_at", "first_exported_at",
+                        "CAST(total_rows AS INT) AS n_rows", "CAST(n_exports AS INT) AS n_exports", *payload[1:]))
