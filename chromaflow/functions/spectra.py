@@ -105,8 +105,8 @@ def vector_valid(tokens: str) -> str:
 
 def vector(tokens: str) -> str:
     """ARRAY<STRUCT<mz INT, intensity DOUBLE>> sorted by m/z; a repeated m/z keeps its last value."""
-    entries = ("transform(t, (x, k) -> named_struct('mz', CAST(x.m AS INT), 'neg_pos', -k, "
-               "'intensity', CAST(x.i AS DOUBLE)))")
+    entries = ("transform(t, (x, k) -> named_struct('mz', try_cast(x.m AS INT), 'neg_pos', -k, "
+               "'intensity', try_cast(x.i AS DOUBLE)))")
     dedup = ("transform(filter(s, (e, k) -> k = 0 OR e.mz <> s[k - 1].mz), "
              "e -> named_struct('mz', e.mz, 'intensity', e.intensity))")
     return let(tokens, "t", let(f"array_sort({entries})", "s", dedup))
