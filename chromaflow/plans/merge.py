@@ -16,21 +16,25 @@ from chromaflow.functions.arrays import cells, total
 from chromaflow.operators import merge, reshape
 from chromaflow.operators.naming import is_unknown
 from chromaflow.plans.common import load
+from chromaflow.sources.sheet import SampleSet
 from chromaflow.sources.tables import output_dir, write_table
 
 
 class MergeRun:
-    def __init__(self, spark: SparkSession, folder: str, keyword: str = merge.UNKNOWN_KEYWORD,
-                 rt1_tol: float = merge.RT1_TOLERANCE, rt2_tol: float = merge.RT2_TOLERANCE,
-                 threshold: float = merge.MIN_SIMILARITY, measure: str = "ndp"):
+    """One merge over current features (wide, missing values normalised) and their samples."""
+
+    def __init__(self, spark: SparkSession, current: DataFrame, samples: SampleSet,
+                 keyword: str = merge.UNKNOWN_KEYWORD, rt1_tol: float = merge.RT1_TOLERANCE,
+                 rt2_tol: float = merge.RT2_TOLERANCE, threshold: float = merge.MIN_SIMILARITY,
+                 measure: str = "ndp"):
         self.spark = spark
-        self.inp = load(spark, folder)
+        self.current, self.samples = current, samples
         self.keyword, self.rt1_tol, self.rt2_tol = keyword, rt1_tol, rt2_tol
         self.threshold, self.measure = threshold, measure
 
     @cached_property
     def unknowns(self) -> DataFrame:
-        return merge.unknown_features(self.inp.current, self.inp.samples, self.keyword).checkpoint()
+        return merge.unknown_features(self.current, self.samples, self.keyword).checkpoint()
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -61,8 +65,9 @@ class MergeRun:
         return merge.group_mains(members)
 
 
-def _run(spark, folder) -> MergeRun:
-    return MergeRun(spark, folder)
+def _run(spark: SparkSession, folder: str) -> MergeRun:
+    inp = load(spark, folder)
+    return MergeRun(spark, run.current, run.samples)
 
 
 def unknown_total_area(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,8 +102,8 @@ def merged_areas(spark: SparkSession, folder: str) -> DataFrame:
     """Long per-sample areas of the surviving main features (sums over members)."""
     run = _run(spark, folder)
     member_main = run.groups.join(run.mains.select("group_no", "main_id"), "group_no").select("feature_id", "main_id")
-    wide = merge.merged_area_sums(run.inp.current, member_main, run.inp.samples)
-    return reshape.to_long(wide, run.inp.samples, keep_missing=True).select("feature_id", "sample_id", "area")
+    wide = merge.merged_area_sums(run.current, member_main, run.samples)
+    return reshape.to_long(wide, run.samples, keep_missing=True).select("feature_id", "sample_id", "area")
 
 
 def merge_audit_table(run: MergeRun) -> DataFrame:
@@ -119,7 +124,7 @@ def unmerged_unknowns(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_summary(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
-    n_current = run.inp.current.count()
+    n_current = run.current.count()
     n_unknown = run.unknowns.count()
     g = run.groups.agg(F.count(F.lit(1)).alias("members"),
                        F.count_distinct("group_no").alias("groups")).collect()[0]
@@ -134,22 +139,21 @@ def merge_unknowns(run: MergeRun) -> DataFrame:
 
     Returns feature_id, group_no, merged_ids, total_area plus the merged sheet columns.
     """
-    inp = run.inp
     member_main = run.groups.join(run.mains.select("group_no", "main_id"), "group_no").select("feature_id", "main_id")
-    sums = merge.merged_area_sums(inp.current, member_main, inp.samples)
+    sums = merge.merged_area_sums(run.current, member_main, run.samples)
     absorbed = run.groups.filter("NOT is_main").select("feature_id")
-    kept = inp.current.join(absorbed, "feature_id", "left_anti")
-    sample_cols = set(inp.samples.ids)
+    kept = run.current.join(absorbed, "feature_id", "left_anti")
+    sample_cols = set(run.samples.ids)
     meta = [c for c in kept.columns if c not in sample_cols]
     mains = run.mains.selectExpr("main_id AS feature_id", "group_no", "merged_ids")
     merged = (kept.join(mains, "feature_id", "left")
-              .join(sums.select("feature_id", *[F.col(f"`{s}`").alias(f"_m_{s}") for s in inp.samples.ids]),
+              .join(sums.select("feature_id", *[F.col(f"`{s}`").alias(f"_m_{s}") for s in run.samples.ids]),
                     "feature_id", "left"))
     cols = [F.col(c) for c in meta] + [F.col("group_no").cast("int").alias("group_no"), F.col("merged_ids")]
     cols += [F.when(F.col("group_no").isNotNull(), F.col(f"`_m_{s}`")).otherwise(F.col(f"`{s}`")).alias(s)
-             for s in inp.samples.ids]
+             for s in run.samples.ids]
     out = merged.select(*cols)
-    return out.selectExpr("*", f"{total(cells(inp.samples.ids))} AS total_area")
+    return out.selectExpr("*", f"{total(cells(run.samples.ids))} AS total_area")
 
 
 def merge_unknown_features(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
