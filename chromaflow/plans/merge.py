@@ -67,7 +67,7 @@ class MergeRun:
 
 def _run(spark: SparkSession, folder: str) -> MergeRun:
     inp = load(spark, folder)
-    return MergeRun(spark, run.current, run.samples)
+    return MergeRun(spark, inp.current, inp.samples)
 
 
 def unknown_total_area(spark: SparkSession, folder: str) -> DataFrame:
