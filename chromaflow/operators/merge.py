@@ -18,7 +18,7 @@ similar spectra are split signals of one compound.  The merge:
    computed in parallel rounds: a row is absorbed as soon as an earlier
    neighbour is a seed, and becomes a seed once every earlier neighbour is
    absorbed.  Each round is a join over the remaining edges; the status
-   table is checkpointed between rounds.
+   table is written and read back between rounds.
 4. ``group_mains``: the member with the largest total area (earliest on
    ties) survives, carrying per-sample sums of all members.
 """
@@ -33,7 +33,9 @@ from chromaflow.functions.arrays import cells, lit, total
 from chromaflow.operators.naming import is_unknown
 from chromaflow.operators.ranking import global_row_number
 from chromaflow.operators.spectra import row_source, vector_text
+from chromaflow.session import new_work_dir
 from chromaflow.sources.sheet import SampleSet
+from chromaflow.sources.tables import write_table
 
 # Merge settings of the established workflow.
 UNKNOWN_KEYWORD = "feature"
@@ -110,30 +112,37 @@ def match_edges(scored: DataFrame, measure: str = "ndp", threshold: float = MIN_
 UNDECIDED, SEED, ABSORBED = 0, 1, 2
 
 
-def greedy_groups(edges: DataFrame) -> DataFrame:
+def greedy_groups(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """feature_id, seed_id, is_seed for every member of a group of two or more.
 
-    ``edges`` holds id_a, id_b, ord_a, ord_b with ord_a < ord_b.
+    ``edges`` holds id_a, id_b, ord_a, ord_b with ord_a < ord_b.  The edge
+    table and the status of every round are written as Parquet below
+    ``work_dir`` (default: a fresh folder below the session's shared
+    checkpoint folder) and read back.  A written table cuts the lineage and,
+    unlike ``checkpoint()``, carries no physical ordering of the previous
+    round into the next plan, so planning time stays flat however many
+    rounds a long chain of matches needs.
     """
-    e = edges.select("id_a", "id_b", "ord_a", "ord_b").checkpoint()
+    work = work_dir or new_work_dir(edges.sparkSession, "greedy_groups")
+    e = write_table(edges.select("id_a", "id_b", "ord_a", "ord_b"), f"{work}/edges")
     nodes = (e.selectExpr("id_a AS id", "ord_a AS ord").unionByName(e.selectExpr("id_b AS id", "ord_b AS ord"))
              .distinct())
-    status = nodes.withColumn("st", F.lit(UNDECIDED)).checkpoint()
-    while True:
-        open_ = status.filter(f"st = {UNDECIDED}").count()
-        if open_ == 0:
-            break
+    status = write_table(nodes.withColumn("st", F.lit(UNDECIDED)), f"{work}/status_0")
+    rounds = 0
+    while not status.filter(f"st = {UNDECIDED}").isEmpty():
         sa = status.selectExpr("id AS id_a", "st AS st_a")
         sb = status.selectExpr("id AS id_b", "st AS st_b")
         incoming = (e.join(sb.filter(f"st_b = {UNDECIDED}"), "id_b").join(sa, "id_a")
                     .groupBy("id_b").agg(F.expr(f"max(st_a = {SEED})").alias("has_seed"),
                                          F.expr(f"min(st_a = {ABSORBED})").alias("all_absorbed")))
-        status = (status.join(incoming, status.id == incoming.id_b, "left")
-                  .selectExpr("id", "ord",
-                              f"CASE WHEN st <> {UNDECIDED} THEN st "
-                              f"WHEN has_seed THEN {ABSORBED} "
-                              f"WHEN id_b IS NULL OR all_absorbed THEN {SEED} ELSE {UNDECIDED} END AS st")
-                  .checkpoint())
+        rounds += 1
+        status = write_table(
+            status.join(incoming, status.id == incoming.id_b, "left")
+            .selectExpr("id", "ord",
+                        f"CASE WHEN st <> {UNDECIDED} THEN st "
+                        f"WHEN has_seed THEN {ABSORBED} "
+                        f"WHEN id_b IS NULL OR all_absorbed THEN {SEED} ELSE {UNDECIDED} END AS st"),
+            f"{work}/status_{rounds}")
     seeds = status.filter(f"st = {SEED}").selectExpr("id AS id_a")
     absorbed = status.filter(f"st = {ABSORBED}").selectExpr("id AS id_b")
     owner = (e.join(seeds, "id_a").join(absorbed, "id_b")
