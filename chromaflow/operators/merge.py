@@ -17,7 +17,8 @@ similar spectra are split signals of one compound.  The merge:
    the lexicographically first maximal independent set of the match graph,
    computed in parallel rounds: a row is absorbed as soon as an earlier
    neighbour is a seed, and becomes a seed once every earlier neighbour is
-   absorbed.  Each round is a join over the remaining edges; the status
+   absorbed; a new seed absorbs its undecided later neighbours in the same
+   round.  Each round is a join over the remaining edges; the status
    table is written and read back between rounds.
 4. ``group_mains``: the member with the largest total area (earliest on
    ties) survives, carrying per-sample sums of all members.
@@ -130,19 +131,8 @@ def greedy_groups(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     status = write_table(nodes.withColumn("st", F.lit(UNDECIDED)), f"{work}/status_0")
     rounds = 0
     while not status.filter(f"st = {UNDECIDED}").isEmpty():
-        sa = status.selectExpr("id AS id_a", "st AS st_a")
-        sb = status.selectExpr("id AS id_b", "st AS st_b")
-        incoming = (e.join(sb.filter(f"st_b = {UNDECIDED}"), "id_b").join(sa, "id_a")
-                    .groupBy("id_b").agg(F.expr(f"max(st_a = {SEED})").alias("has_seed"),
-                                         F.expr(f"min(st_a = {ABSORBED})").alias("all_absorbed")))
         rounds += 1
-        status = write_table(
-            status.join(incoming, status.id == incoming.id_b, "left")
-            .selectExpr("id", "ord",
-                        f"CASE WHEN st <> {UNDECIDED} THEN st "
-                        f"WHEN has_seed THEN {ABSORBED} "
-                        f"WHEN id_b IS NULL OR all_absorbed THEN {SEED} ELSE {UNDECIDED} END AS st"),
-            f"{work}/status_{rounds}")
+        status = write_table(greedy_round(e, status), f"{work}/status_{rounds}")
     seeds = status.filter(f"st = {SEED}").selectExpr("id AS id_a")
     absorbed = status.filter(f"st = {ABSORBED}").selectExpr("id AS id_b")
     owner = (e.join(seeds, "id_a").join(absorbed, "id_b")
@@ -152,6 +142,34 @@ def greedy_groups(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     return members.unionByName(heads)
 
 
+def greedy_round(e: DataFrame, status: DataFrame) -> DataFrame:
+    """One round of the parallel greedy walk over ``status`` (id, ord, st).
+
+    First an undecided row with a seed among its earlier neighbours is
+    absorbed, and one whose earlier neighbours are all absorbed (or that has
+    none) becomes a seed.  A seed absorbs every later neighbour, so the rows
+    still undecided next to a new seed are absorbed in the same round, which
+    halves the rounds a chain of matches needs.
+    """
+    sa = status.selectExpr("id AS id_a", "st AS st_a")
+    sb = status.selectExpr("id AS id_b", "st AS st_b")
+    incoming = (e.join(sb.filter(f"st_b = {UNDECIDED}"), "id_b").join(sa, "id_a")
+                .groupBy("id_b").agg(F.expr(f"max(st_a = {SEED})").alias("has_seed"),
+                                     F.expr(f"min(st_a = {ABSORBED})").alias("all_absorbed")))
+    first = (status.join(incoming, status.id == incoming.id_b, "left")
+             .selectExpr("id", "ord",
+                         f"CASE WHEN st <> {UNDECIDED} THEN st "
+                         f"WHEN has_seed THEN {ABSORBED} "
+                         f"WHEN id_b IS NULL OR all_absorbed THEN {SEED} ELSE {UNDECIDED} END AS st"))
+    new_seeds = (first.filter(f"st = {SEED}").selectExpr("id AS id_a")
+                 .join(status.filter(f"st = {UNDECIDED}").selectExpr("id AS id_a"), "id_a"))
+    claimed = (e.join(new_seeds, "id_a")
+               .join(first.filter(f"st = {UNDECIDED}").selectExpr("id AS id_b"), "id_b")
+               .select("id_b").distinct())
+    return (first.join(claimed, first.id == claimed.id_b, "left")
+            .selectExpr("id", "ord", f"CASE WHEN id_b IS NOT NULL THEN {ABSORBED} ELSE st END AS st"))
+
+
 def number_groups(groups: DataFrame, ords: DataFrame) -> DataFrame:
     """Adds group_no: 1, 2, ... by the seed's sheet order."""
     seeds = (groups.filter("is_seed").select("seed_id")

@@ -25,9 +25,13 @@ def role_of(sample_id: Column) -> Column:
 
 
 def _country_codes(countries: DataFrame) -> list[str]:
-    # The country list is a small dimension (one row per sampling country).
-    rows = countries.select("country_code", "list_order").orderBy("list_order", "country_code").collect()
-    return [r.country_code for r in rows]
+    """Country codes in list order.
+
+    The country list is a small dimension (one row per sampling country), so
+    it is collected as is and ordered on the driver, without a sort job.
+    """
+    rows = countries.select("country_code", "list_order").collect()
+    return [r.country_code for r in sorted(rows, key=lambda r: (r.list_order, r.country_code))]
 
 
 def country_of(sample_id: Column, codes: list[str]) -> Column:
@@ -38,9 +42,9 @@ def country_of(sample_id: Column, codes: list[str]) -> Column:
     return expr
 
 
-def sample_roles(injections: DataFrame, countries: DataFrame) -> DataFrame:
+def sample_roles(injections: DataFrame, countries: DataFrame, codes: list[str] | None = None) -> DataFrame:
     """One row per injection: sample_id, sheet_pos, role, country."""
-    codes = _country_codes(countries)
+    codes = _country_codes(countries) if codes is None else codes
     sid = F.col("sample_id")
     role = role_of(sid)
     return injections.select(
@@ -63,13 +67,16 @@ def samples_per_country(roles: DataFrame, countries: DataFrame) -> DataFrame:
     return per_country.unionByName(total)
 
 
-def collect_samples(roles: DataFrame, countries: DataFrame) -> SampleSet:
+def collect_samples(injections: DataFrame, countries: DataFrame) -> SampleSet:
     """Bring the sample dimension to the driver to name the sheet's columns.
 
     The sample list is needed to build the plan (it names the area columns),
     and it has one row per sample column, so its size is bounded by the
-    sheet's width.
+    sheet's width.  Two small collects; ordering by sheet position happens
+    on the driver.
     """
-    rows = roles.orderBy("sheet_pos", "sample_id").collect()
-    samples = [Sample(r.sample_id, r.sheet_pos, r.role, r.country) for r in rows]
-    return SampleSet(samples, _country_codes(countries))
+    codes = _country_codes(countries)
+    rows = sample_roles(injections, countries, codes).collect()
+    samples = [Sample(r.sample_id, r.sheet_pos, r.role, r.country)
+               for r in sorted(rows, key=lambda r: (r.sheet_pos, r.sample_id))]
+    return SampleSet(samples, codes)

@@ -228,10 +228,10 @@ def table_path(folder: str, name: str) -> str:
 
 def load_tables(spark: SparkSession, folder: str, sheet_path: str | None = None) -> SheetTables:
     """Read ``feature_sheet``, ``injections`` and ``countries`` from ``folder``."""
-    from chromaflow.operators.samples import collect_samples, sample_roles
+    from chromaflow.operators.samples import collect_samples
 
     injections = read_injections(spark, table_path(folder, "injections"))
     countries = read_countries(spark, table_path(folder, "countries"))
-    samples = collect_samples(sample_roles(injections, countries), countries)
+    samples = collect_samples(injections, countries)
     raw = read_sheet(spark, sheet_path or table_path(folder, "feature_sheet"), samples.ids)
     return SheetTables(spark, raw, injections, countries, samples)
