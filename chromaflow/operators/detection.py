@@ -7,15 +7,18 @@ detections over a group of samples; the detection frequency (DF, %) divides
 by the number of samples in that group, taken from the sample list and not
 from the rows, and rounds half to even.
 
-All counts are row-local over the wide sheet, so the whole step is a single
-projection with no shuffle.
+Per-feature counts are row-local over the wide sheet, so they are a single
+projection with no shuffle; only the per-day summary across features
+aggregates.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chromaflow.functions.arrays import cells, count_where, lit, pct
+from chromaflow.operators.reshape import to_long
 from chromaflow.sources.sheet import SampleSet
 
 
@@ -51,3 +54,30 @@ def detection_by_country(current: DataFrame, samples: SampleSet, cutoff: float)
     return (current
             .selectExpr("feature_id", f"inline({country_detections(samples, cutoff)})")
             .select("feature_id", "country", "dn", "df_pct"))
+
+
+def detections_by_role_and_day(current: DataFrame, samples: SampleSet, injections: DataFrame,
+                               cutoff: float) -> DataFrame:
+    """Per injection day and sample role: samples, detections, detections per sample, distinct features.
+
+    Detected cells are exploded row-locally and joined to the sample
+    dimension, which has one row per sample column (bounded by the sheet's
+    width, so it is broadcast).  Counting distinct features per (day, role)
+    first groups by (day, role, feature), which spreads the work over all
+    features instead of the few (day, role) keys.
+    """
+    role = {s.sample_id: s.role for s in samples.samples}
+    dims = (injections.selectExpr("sample_id", "to_date(injected_at) AS day")
+            .join(current.sparkSession.createDataFrame(list(role.items()), "sample_id STRING, role STRING"),
+                  "sample_id"))
+    detected = (to_long(current, samples).filter(f"area > {lit(cutoff)}")
+                .select("feature_id", "sample_id")
+                .join(F.broadcast(dims), "sample_id"))
+    counts = detected.groupBy("day", "role").agg(F.count(F.lit(1)).alias("n_detections"),
+                                                F.count_distinct("feature_id").alias("n_features"))
+    sizes = dims.groupBy("day", "role").agg(F.count(F.lit(1)).alias("n_samples"))
+    return (sizes.join(counts, ["day", "role"], "left")
+            .selectExpr("day", "role", "CAST(n_samples AS BIGINT) AS n_samples",
+                        "CAST(coalesce(n_detections, 0) AS BIGINT) AS n_detections",
+                        "coalesce(n_detections, 0) / n_samples AS detections_per_sample",
+                        "CAST(coalesce(n_features, 0) AS BIGINT) AS n_features"))

@@ -32,3 +32,9 @@ def detection_by_country(spark: SparkSession, folder: str, cutoff: float = DEFAU
     """DN/DF of every current feature per sampling country."""
     inp = load(spark, folder)
     return detection.detection_by_country(inp.current, inp.samples, cutoff)
+
+
+def detections_by_role_and_day(spark: SparkSession, folder: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """Detections per injection day and sample role, to spot blanks drifting over a campaign."""
+    inp = load(spark, folder)
+    return detection.detections_by_role_and_day(inp.current, inp.samples, inp.tables.injections, cutoff)

@@ -65,9 +65,9 @@ class MergeRun:
         return merge.group_mains(members)
 
 
-def _run(spark: SparkSession, folder: str) -> MergeRun:
+def _run(spark: SparkSession, folder: str, measure: str = "ndp") -> MergeRun:
     inp = load(spark, folder)
-    return MergeRun(spark, inp.current, inp.samples)
+    return MergeRun(spark, inp.current, inp.samples, measure=measure)
 
 
 def unknown_total_area(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,11 +156,21 @@ def merge_unknowns(run: MergeRun) -> DataFrame:
     return out.selectExpr("*", f"{total(cells(run.samples.ids))} AS total_area")
 
 
-def merge_unknown_features(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def merge_unknown_features(spark: SparkSession, folder: str, out_dir: str | None = None,
+                           measure: str = "ndp") -> DataFrame:
     """Merge near-duplicate unknowns; writes the merge audit and all unknowns after merging."""
-    run = _run(spark, folder)
-    out = output_dir(spark, "merge_unknown_features", out_dir)
+    run = _run(spark, folder, measure)
+    out = output_dir(spark, f"merge_unknown_features_{measure}", out_dir)
     write_table(merge_audit_table(run), f"{out}/audit")
     merged = write_table(merge_unknowns(run), f"{out}/merged")
     write_table(merged.filter(is_unknown(run.keyword)), f"{out}/unknowns_after_merge")
     return merged.select("feature_id", "group_no", "merged_ids", "total_area")
+
+
+def merge_unknown_features_disco(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The same merge with matches scored by mean-centred cosine (DISCO) instead of the dot product.
+
+    Mean-centring ignores the shared offset of two spectra, so the two
+    measures can group different rows; running both shows where they differ.
+    """
+    return merge_unknown_features(spark, folder, out_dir, measure="disco")

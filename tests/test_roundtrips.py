@@ -99,3 +99,13 @@ def test_stream_restart_counts_every_row_once(spark, tmp_path):
     got = streams.stream_feature_exports(spark, folder, source=glob, work_dir=work, max_files_per_trigger=1)
     got = {r.feature_id: (r.n_rows, r.n_exports) for r in got.collect()}
     assert got == export_counts_by_pandas(paths)
+
+
+def test_disco_merge_keeps_the_area_total(spark):
+    inp = load(spark, sf_dir("sf0.001"))
+    run = merge_jobs.MergeRun(spark, inp.current, inp.samples, measure="disco")
+    before = inp.current.selectExpr(f"{total(cells(inp.samples.ids))} AS t").groupBy().sum("t").collect()[0][0]
+    merged = merge_jobs.merge_unknowns(run)
+    assert merged.groupBy().sum("total_area").collect()[0][0] == pytest.approx(before, rel=1e-12)
+    edges = run.edges.select("disco").collect()
+    assert all(r.disco >= 0.7 for r in edges)
