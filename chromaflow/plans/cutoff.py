@@ -28,16 +28,32 @@ def area_percentiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return dist.approx_percentiles(positive_areas(spark, folder))
 
 
+def two_pass(x: DataFrame, build) -> DataFrame:
+    """``build(x)`` with ``x`` cached while it runs.
+
+    Curves and histograms read the values twice: once for the range and
+    spread that fix the grid, once for the counts or kernel sums.  The
+    values are cached for both passes and the grid-sized result (its size is
+    set by the grid parameter, not by the data) is checkpointed, so the
+    cache is released before the result is returned.
+    """
+    x = x.persist()
+    try:
+        return build(x).checkpoint()
+    finally:
+        x.unpersist()
+
+
 def area_histogram(spark: SparkSession, folder: str, bins: int = 100) -> DataFrame:
-    return dist.histogram(spark, log_areas(spark, folder), bins)
+    return two_pass(log_areas(spark, folder), lambda x: dist.histogram(spark, x, bins))
 
 
 def area_kde(spark: SparkSession, folder: str) -> DataFrame:
-    return kde.kde_curve(spark, log_areas(spark, folder))
+    return two_pass(log_areas(spark, folder), lambda x: kde.kde_curve(spark, x))
 
 
 def area_kde_binned(spark: SparkSession, folder: str) -> DataFrame:
-    return kde.binned_curve(spark, log_areas(spark, folder))
+    return two_pass(log_areas(spark, folder), lambda x: kde.binned_curve(spark, x))
 
 
 def kde_cutoff(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +64,7 @@ def kde_cutoff_events(spark: SparkSession, folder: str) -> DataFrame:
     """The density-valley cutoff on the positive values of the events table."""
     events = spark.read.parquet(table_path(folder, "events"))
     x = dist.log10_values(dist.positive_values(events, "value"))
-    return kde.kde_cutoff(spark, kde.kde_curve(spark, x))
+    return kde.kde_cutoff(spark, two_pass(x, lambda v: kde.kde_curve(spark, v)))
 
 
 def area_mixture_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,12 +76,13 @@ def gmm_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture_curves(spark: SparkSession, folder: str) -> DataFrame:
-    x = log_areas(spark, folder).persist()
-    stats = kde.curve_stats(x)
-    comps = mixture.fit_mixture(x)
-    grid = kde.kde_curve(spark, x, stats=stats)
-    out = mixture.component_curves(grid.select("idx", "x"), comps)
-    return out
+    """Density of each fitted component on the grid of the area KDE."""
+    def build(x: DataFrame) -> DataFrame:
+        stats = kde.curve_stats(x)
+        comps = mixture.fit_mixture(x)
+        grid = kde.kde_curve(spark, x, stats=stats)
+        return mixture.component_curves(grid.select("idx", "x"), comps)
+    return two_pass(log_areas(spark, folder), build)
 
 
 def estimates(spark: SparkSession, folder: str) -> dict:
