@@ -61,15 +61,17 @@ def current_from_exports(exports: DataFrame, payload: list[str] = EXPORT_PAYLOAD
     """One row per feature: payload of the latest export, first export time, rows and exports.
 
     A late row (earlier export time) adds to the counts but never replaces
-    the latest export, whatever order the batches came in.
+    the latest export, whatever order the batches came in.  Everything is
+    one aggregation with map-side partial results (``max_by`` keeps the
+    payload of the latest export), so a feature with very many exports is
+    reduced inside each map task rather than gathered into one task.
     """
-    w = Window.partitionBy("feature_id")
-    latest = F.row_number().over(w.orderBy(F.col("exported_at").desc()))
-    return (exports
-            .withColumn("first_exported_at", F.min("exported_at").over(w))
-            .withColumn("total_rows", F.sum("n_rows").over(w))
-            .withColumn("n_exports", F.count(F.lit(1)).over(w))
-            .withColumn("_latest", latest)
-            .filter("_latest = 1")
-            .selectExpr("feature_id", *payload[:1], "exported_at", "first_exported_at",
-                        "CAST(total_rows AS INT) AS n_rows", "CAST(n_exports AS INT) AS n_exports", *payload[1:]))
+    agg = exports.groupBy("feature_id").agg(
+        F.max("exported_at").alias("exported_at"),
+        F.min("exported_at").alias("first_exported_at"),
+        F.sum("n_rows").cast("int").alias("n_rows"),
+        F.count(F.lit(1)).cast("int").alias("n_exports"),
+        F.max_by(F.struct(*payload), "exported_at").alias("_latest"))
+    return agg.selectExpr("feature_id", *[f"_latest.{c} AS {c}" for c in payload[:1]], "exported_at",
+                          "first_exported_at", "n_rows", "n_exports",
+                          *[f"_latest.{c} AS {c}" for c in payload[1:]])

@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,32 +60,52 @@ def column_fill_check(current: DataFrame, present: list[str], columns: list[str]
 
 
 def exports_by_month(sheet: DataFrame) -> DataFrame:
-    """month, n_rows, n_features, n_reexports (rows later than their feature's first export)."""
-    w = Window.partitionBy("feature_id")
-    return (sheet.select("feature_id", "exported_at")
-            .withColumn("_first", F.min("exported_at").over(w))
-            .groupBy(F.to_date(F.date_trunc("month", "exported_at")).alias("month"))
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("feature_id").alias("n_features"),
-                 F.expr("count_if(exported_at > _first)").alias("n_reexports")))
+    """month, n_rows, n_features, n_reexports (rows later than their feature's first export).
+
+    Rows are first counted per export (feature_id, exported_at), a partial
+    aggregation; a feature's first export and its row count come from a
+    second one.  Re-exports of a month are its rows less the rows of first
+    exports in that month, so no window gathers a feature's rows into one task.
+    """
+    month = "to_date(date_trunc('month', exported_at))"
+    per_export = sheet.groupBy("feature_id", "exported_at").agg(F.count(F.lit(1)).alias("n"))
+    by_month = (per_export.groupBy(F.expr(month).alias("month"))
+                .agg(F.sum("n").alias("n_rows"), F.count_distinct("feature_id").alias("n_features")))
+    firsts = (per_export.groupBy("feature_id")
+              .agg(F.min("exported_at").alias("exported_at"), F.min_by("n", "exported_at").alias("n"))
+              .groupBy(F.expr(month).alias("month")).agg(F.sum("n").alias("n_first")))
+    return (by_month.join(firsts, "month", "left")
+            .selectExpr("month", "n_rows", "n_features", "n_rows - coalesce(n_first, 0) AS n_reexports"))
 
 
 def repeated_rows(sheet: DataFrame, compare: list[str]) -> tuple[DataFrame, DataFrame]:
     """(report, quarantine) for features with more than one input row.
 
     ``compare`` lists the columns checked for changes between the latest and
-    older exports.  The quarantine holds every input row but the current one.
+    older exports.  The quarantine holds every input row but the current one:
+    all rows of older exports, and all but one copy of the latest export.
+    Copies of one export are equal, so the latest export is reduced to one
+    row and a copy count by a partial aggregation; no step gathers all rows
+    of one feature into a single task.
     """
     stats = export_stats(sheet).filter("n_rows > 1")
     multi = sheet.join(stats.selectExpr("feature_id", "exported_at AS _latest"), "feature_id")
-    w = Window.partitionBy("feature_id").orderBy(F.col("exported_at").desc())
-    ranked = multi.withColumn("_rank", F.row_number().over(w))
-    quarantine = ranked.filter("_rank > 1").drop("_rank", "_latest")
-    latest = ranked.filter("_rank = 1").select("feature_id", *[F.col(q(c)).alias(f"_l{i}") for i, c in enumerate(compare)])
-    older = (ranked.filter("exported_at < _latest")
+    rest = [c for c in sheet.columns if c != "feature_id"]
+    older_rows = multi.filter("exported_at < _latest").drop("_latest")
+    # Copies of the latest export are equal: any one of them stands for all.
+    latest = (multi.filter("exported_at = _latest")
+              .groupBy("feature_id")
+              .agg(F.count(F.lit(1)).alias("_copies"), F.first(F.struct(*[F.col(q(c)) for c in rest])).alias("_row")))
+    extra_copies = (latest.filter("_copies > 1")
+                    .selectExpr("feature_id", "_row", "explode(sequence(2, _copies)) AS _copy")
+                    .select("feature_id", *[F.col(f"_row.{q(c)}").alias(c) for c in rest]))
+    quarantine = older_rows.unionByName(extra_copies)
+    latest_cmp = latest.select("feature_id", *[F.col(f"_row.{q(c)}").alias(f"_l{i}") for i, c in enumerate(compare)])
+    older = (older_rows
              .select("feature_id", "exported_at", *[F.col(q(c)).alias(f"_o{i}") for i, c in enumerate(compare)])
              .dropDuplicates(["feature_id", "exported_at"]))
     changed_items = ", ".join(f"CASE WHEN NOT (_o{i} <=> _l{i}) THEN {sql_str(c)} END" for i, c in enumerate(compare))
-    changed = (older.join(latest, "feature_id")
+    changed = (older.join(latest_cmp, "feature_id")
                .selectExpr("feature_id", f"explode(array_compact(array({changed_items}))) AS column_name")
                .groupBy("feature_id").agg(F.array_sort(F.collect_set("column_name")).alias("changed_columns")))
     report = (stats.join(changed, "feature_id", "left")

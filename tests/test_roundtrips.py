@@ -109,3 +109,19 @@ def test_disco_merge_keeps_the_area_total(spark):
     assert merged.groupBy().sum("total_area").collect()[0][0] == pytest.approx(before, rel=1e-12)
     edges = run.edges.select("disco").collect()
     assert all(r.disco >= 0.7 for r in edges)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_quarantine_plus_current_rows_is_the_raw_sheet(spark, sf):
+    from chromaflow.operators import profile
+    from chromaflow.sources.sheet import METADATA_COLUMNS
+
+    inp = load(spark, sf_dir(sf))
+    raw = inp.tables.raw
+    compare = [c for c in METADATA_COLUMNS if c not in ("feature_id", "exported_at")] + inp.samples.ids
+    report, quarantine = profile.repeated_rows(raw, compare)
+    assert quarantine.columns == raw.columns
+    both = quarantine.unionByName(inp.raw_current)
+    assert both.exceptAll(raw).count() == 0 and raw.exceptAll(both).count() == 0
+    rows = {r.feature_id: r for r in report.collect()}
+    assert sum(r.n_rows - 1 for r in rows.values()) == quarantine.count()
