@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chromaflow.functions.arrays import cells, total
+from chromaflow.functions.arrays import cells, q, total
 from chromaflow.operators import merge, reshape
 from chromaflow.operators.naming import is_unknown
 from chromaflow.plans.common import load
@@ -138,22 +138,29 @@ def merge_unknowns(run: MergeRun) -> DataFrame:
     """Current rows after merging: absorbed members dropped, mains carry group sums.
 
     Returns feature_id, group_no, merged_ids, total_area plus the merged sheet columns.
+    Current rows are read once and left-joined to the group membership (one
+    row per member).  Rows in no group pass through; member rows collapse
+    into their main row by one aggregation keyed by the main feature, which
+    keeps the main's own metadata and sums every sample over the members
+    (0 when all members are NULL).
     """
-    member_main = run.groups.join(run.mains.select("group_no", "main_id"), "group_no").select("feature_id", "main_id")
-    sums = merge.merged_area_sums(run.current, member_main, run.samples)
-    absorbed = run.groups.filter("NOT is_main").select("feature_id")
-    kept = run.current.join(absorbed, "feature_id", "left_anti")
-    sample_cols = set(run.samples.ids)
-    meta = [c for c in kept.columns if c not in sample_cols]
-    mains = run.mains.selectExpr("main_id AS feature_id", "group_no", "merged_ids")
-    merged = (kept.join(mains, "feature_id", "left")
-              .join(sums.select("feature_id", *[F.col(f"`{s}`").alias(f"_m_{s}") for s in run.samples.ids]),
-                    "feature_id", "left"))
-    cols = [F.col(c) for c in meta] + [F.col("group_no").cast("int").alias("group_no"), F.col("merged_ids")]
-    cols += [F.when(F.col("group_no").isNotNull(), F.col(f"`_m_{s}`")).otherwise(F.col(f"`{s}`")).alias(s)
-             for s in run.samples.ids]
-    out = merged.select(*cols)
-    return out.selectExpr("*", f"{total(cells(run.samples.ids))} AS total_area")
+    ids = run.samples.ids
+    sample_cols = set(ids)
+    meta = [c for c in run.current.columns if c not in sample_cols]
+    membership = (run.groups.select("feature_id", "group_no")
+                  .join(run.mains.select("group_no", "main_id", "merged_ids"), "group_no"))
+    tagged = run.current.join(membership, "feature_id", "left")
+    singles = tagged.filter("main_id IS NULL").select(
+        *[F.col(q(c)) for c in meta], F.lit(None).cast("int").alias("group_no"),
+        F.lit(None).cast("string").alias("merged_ids"), *[F.col(q(s)) for s in ids])
+    merged = (tagged.filter("main_id IS NOT NULL").groupBy("main_id")
+              .agg(F.max_by(F.struct(*[F.col(q(c)) for c in meta]), F.col("feature_id") == F.col("main_id"))
+                   .alias("_main"),
+                   F.first("group_no").cast("int").alias("group_no"), F.first("merged_ids").alias("merged_ids"),
+                   *[F.expr(f"coalesce(sum({q(s)}), CAST(0 AS DOUBLE))").alias(s) for s in ids])
+              .select(*[F.col(f"_main.{q(c)}").alias(c) for c in meta], "group_no", "merged_ids",
+                      *[F.col(q(s)) for s in ids]))
+    return singles.unionByName(merged).selectExpr("*", f"{total(cells(ids))} AS total_area")
 
 
 def merge_unknown_features(spark: SparkSession, folder: str, out_dir: str | None = None,
