@@ -49,20 +49,26 @@ class MergeRun:
         return merge.match_edges(self.scored, self.measure, self.threshold).checkpoint()
 
     @cached_property
-    def groups(self) -> DataFrame:
-        """feature_id, seed_id, group_no, is_seed, ord, total_area, is_main for every member."""
+    def _grouped(self) -> tuple[DataFrame, DataFrame]:
+        """(members, mains): every group member with its flags, and one row per group."""
         g = merge.greedy_groups(self.edges)
         g = merge.number_groups(g, self.unknowns.select("feature_id", "ord"))
         members = g.join(self.unknowns.select("feature_id", "ord", "total_area"), "feature_id")
         mains = merge.group_mains(members).checkpoint()
-        return (members.join(mains.select("group_no", "main_id"), "group_no")
-                .selectExpr("feature_id", "seed_id", "group_no", "is_seed", "ord", "total_area",
-                            "feature_id = main_id AS is_main").checkpoint())
+        members = (members.join(mains.select("group_no", "main_id"), "group_no")
+                   .selectExpr("feature_id", "seed_id", "group_no", "is_seed", "ord", "total_area",
+                               "feature_id = main_id AS is_main").checkpoint())
+        return members, mains
 
-    @cached_property
+    @property
+    def groups(self) -> DataFrame:
+        """feature_id, seed_id, group_no, is_seed, ord, total_area, is_main for every member."""
+        return self._grouped[0]
+
+    @property
     def mains(self) -> DataFrame:
-        members = self.groups.select("feature_id", "group_no", "ord", "total_area")
-        return merge.group_mains(members)
+        """group_no, main_id, merged_ids, n_members, group_total for every group."""
+        return self._grouped[1]
 
 
 def _run(spark: SparkSession, folder: str, measure: str = "ndp") -> MergeRun:
