@@ -31,6 +31,8 @@ def _country_codes(countries: DataFrame) -> list[str]:
     it is collected as is and ordered on the driver, without a sort job.
     """
     rows = countries.select("country_code", "list_order").collect()
+    if any(r.country_code is None or r.list_order is None for r in rows):
+        raise ValueError("countries needs country_code and list_order in every row")
     return [r.country_code for r in sorted(rows, key=lambda r: (r.list_order, r.country_code))]
 
 
@@ -77,6 +79,8 @@ def collect_samples(injections: DataFrame, countries: DataFrame) -> SampleSet:
     """
     codes = _country_codes(countries)
     rows = sample_roles(injections, countries, codes).collect()
+    if any(r.sample_id is None or r.sheet_pos is None for r in rows):
+        raise ValueError("injections needs sample_id and sheet_pos in every row")
     samples = [Sample(r.sample_id, r.sheet_pos, r.role, r.country)
                for r in sorted(rows, key=lambda r: (r.sheet_pos, r.sample_id))]
     return SampleSet(samples, codes)

@@ -151,12 +151,20 @@ def normalise_missing(df: DataFrame) -> DataFrame:
     return df.selectExpr(*out)
 
 
+# Declared schemas of the two dimension tables.  Integers are read as BIGINT so that
+# files storing them as 32- or 64-bit integers both read; a declared schema also
+# skips footer inference on every job.
+INJECTIONS_SCHEMA = ("sample_id STRING, sheet_pos BIGINT, run_no BIGINT, injected_at TIMESTAMP, "
+                     "dilution DOUBLE, notes STRING")
+COUNTRIES_SCHEMA = "country_code STRING, list_order BIGINT, country_name STRING"
+
+
 def read_injections(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spark.read.schema(INJECTIONS_SCHEMA).parquet(path)
 
 
 def read_countries(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spark.read.schema(COUNTRIES_SCHEMA).parquet(path)
 
 
 @dataclass(frozen=True)
