@@ -234,12 +234,55 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def load_tables(spark: SparkSession, folder: str, sheet_path: str | None = None) -> SheetTables:
-    """Read ``feature_sheet``, ``injections`` and ``countries`` from ``folder``."""
+def area_columns(columns: list[str], anchor: str) -> list[str]:
+    """The sample (peak-area) columns of a sheet: every column right of ``anchor``."""
+    if anchor not in columns:
+        raise ValueError(f"anchor column {anchor!r} is not in the sheet")
+    found = columns[columns.index(anchor) + 1:]
+    if not found:
+        raise ValueError(f"no sample columns follow the anchor column {anchor!r}")
+    return found
+
+
+def injections_from_sheet(spark: SparkSession, path: str, anchor: str = "area_ave",
+                          fmt: str | None = None) -> DataFrame:
+    """A sample table (sample_id, sheet_pos) named by the sheet's own columns right of ``anchor``.
+
+    For sheets exported without an injection list.  Only the header is read;
+    the result has one row per sample column, bounded by the sheet's width.
+    """
+    kind = format_of(path, fmt)
+    if kind == "parquet":
+        columns = spark.read.parquet(path).columns
+    else:
+        columns = spark.read.option("header", True).option("sep", "," if kind == "csv" else "\t").csv(path).columns
+    ids = area_columns(columns, anchor)
+    return spark.createDataFrame([(c, k + 1) for k, c in enumerate(ids)], "sample_id STRING, sheet_pos BIGINT")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def load_tables(spark: SparkSession, folder: str, sheet_path: str | None = None,
+                anchor: str | None = None) -> SheetTables:
+    """Read ``feature_sheet``, ``injections`` and ``countries`` from ``folder``.
+
+    The sample columns are named by ``injections``; when ``anchor`` is given,
+    or the folder has no ``injections`` table, they are the sheet's columns
+    right of the anchor column (``area_ave`` by default).
+    """
     from chromaflow.operators.samples import collect_samples
 
-    injections = read_injections(spark, table_path(folder, "injections"))
+    sheet = sheet_path or table_path(folder, "feature_sheet")
+    inj_path = table_path(folder, "injections")
+    if anchor is None and path_exists(spark, inj_path):
+        injections = read_injections(spark, inj_path)
+    else:
+        injections = injections_from_sheet(spark, sheet, anchor or "area_ave")
     countries = read_countries(spark, table_path(folder, "countries"))
     samples = collect_samples(injections, countries)
-    raw = read_sheet(spark, sheet_path or table_path(folder, "feature_sheet"), samples.ids)
+    raw = read_sheet(spark, sheet, samples.ids)
     return SheetTables(spark, raw, injections, countries, samples)

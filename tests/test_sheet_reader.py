@@ -8,6 +8,7 @@ NULL and the padded number parsed.
 """
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -73,3 +74,25 @@ def test_missing_required_column_is_rejected(spark, small_sheet, tmp_path):
     pdf.drop(columns=["rt2"]).head(5).to_csv(path, index=False)
     with pytest.raises(ValueError, match="rt2"):
         sh.read_sheet(spark, path, samples.ids)
+
+
+def test_area_columns_follow_the_anchor():
+    cols = ["feature_id", "name", "area_ave", "S1", "S2"]
+    assert sh.area_columns(cols, "area_ave") == ["S1", "S2"]
+    with pytest.raises(ValueError):
+        sh.area_columns(cols, "missing")
+    with pytest.raises(ValueError):
+        sh.area_columns(cols, "S2")
+
+
+def test_samples_from_the_anchor_match_the_injection_list(spark, small_sheet, tmp_path):
+    folder, samples, _ = small_sheet
+    by_anchor = sh.load_tables(spark, folder, anchor="area_ave").samples
+    assert by_anchor.ids == samples.ids
+    assert [s.role for s in by_anchor.samples] == [s.role for s in samples.samples]
+    # A folder without an injection list falls back to the anchor.
+    for name in ("feature_sheet", "countries"):
+        shutil.copy(sh.table_path(folder, name), os.path.join(tmp_path, f"{name}.parquet"))
+    without = sh.load_tables(spark, str(tmp_path))
+    assert without.samples.ids == samples.ids
+    assert without.raw.count() == pq.read_metadata(sh.table_path(folder, "feature_sheet")).num_rows
