@@ -72,19 +72,29 @@ def exact_order_statistics(df: DataFrame, column: str, ranks: list[int], n: int,
                 inside = [v for v in vals if (lo is None or v >= lo) and (hi is None or v <= hi)]
                 found[r] = inside[r - below]
             continue
-        # Narrow the large brackets with a sketch restricted to each bracket.
+        # Narrow the large brackets with one sketch per distinct bracket (ranks that share
+        # a bracket, such as all ranks in the first round, share one sketch).
+        groups: dict[tuple, list[int]] = {}
+        for r in open_ranks:
+            groups.setdefault(brackets[r][:2], []).append(r)
         sketches, fracs = [], {}
-        for i, r in enumerate(open_ranks):
-            lo, hi, below, cnt = brackets[r]
-            q = (r - below + 0.5) / cnt
-            delta = 2.0 / accuracy
-            fracs[r] = (max(0.0, q - delta), min(1.0, q + delta))
+        for gi, ((lo, hi), rs) in enumerate(groups.items()):
+            points = []
+            for r in rs:
+                _, _, below, cnt = brackets[r]
+                q = (r - below + 0.5) / cnt
+                delta = 2.0 / accuracy
+                fracs[r] = (max(0.0, q - delta), min(1.0, q + delta))
+                points += [lit(fracs[r][0]), lit(fracs[r][1])]
             cond = " AND ".join([f"{c} IS NOT NULL"] + ([f"{c} >= {lit(lo)}"] if lo is not None else [])
                                 + ([f"{c} <= {lit(hi)}"] if hi is not None else []))
             sketches.append(F.expr(f"percentile_approx(CASE WHEN {cond} THEN {c} END, "
-                                   f"array({lit(fracs[r][0])}, {lit(fracs[r][1])}), {accuracy})").alias(f"s{i}"))
+                                   f"array({', '.join(points)}), {accuracy})").alias(f"s{gi}"))
         row = df.agg(*sketches).collect()[0]
-        proposal = {r: (row[f"s{i}"][0], row[f"s{i}"][1]) for i, r in enumerate(open_ranks)}
+        proposal = {}
+        for gi, (_, rs) in enumerate(groups.items()):
+            for j, r in enumerate(rs):
+                proposal[r] = (row[f"s{gi}"][2 * j], row[f"s{gi}"][2 * j + 1])
         counts = []
         for i, r in enumerate(open_ranks):
             lo, hi = proposal[r]
