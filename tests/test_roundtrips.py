@@ -125,3 +125,19 @@ def test_quarantine_plus_current_rows_is_the_raw_sheet(spark, sf):
     assert both.exceptAll(raw).count() == 0 and raw.exceptAll(both).count() == 0
     rows = {r.feature_id: r for r in report.collect()}
     assert sum(r.n_rows - 1 for r in rows.values()) == quarantine.count()
+
+
+def test_resumed_run_equals_uninterrupted_run(spark, tmp_path):
+    from chromaflow.plans import pipeline
+
+    folder = sf_dir("sf0.001")
+    stopped = pipeline.Run(spark, folder, str(tmp_path / "resumed"))
+    stopped.merged(stopped.features())  # the run stops after the merge step
+    stopped.cutoff()
+    resumed = pipeline.process(spark, folder, str(tmp_path / "resumed"), resume=True)
+    assert set(resumed.skipped) == {"features", "cutoff", "merged"}
+    assert resumed.done == ["scored", "processed"]
+    fresh = pipeline.process(spark, folder, str(tmp_path / "fresh")).result
+    got = resumed.result
+    assert got.columns == fresh.columns
+    assert got.exceptAll(fresh).count() == 0 and fresh.exceptAll(got).count() == 0
