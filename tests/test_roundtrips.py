@@ -141,3 +141,19 @@ def test_resumed_run_equals_uninterrupted_run(spark, tmp_path):
     got = resumed.result
     assert got.columns == fresh.columns
     assert got.exceptAll(fresh).count() == 0 and fresh.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_merge_jobs_agree_with_each_other(spark, sf, tmp_path):
+    folder = sf_dir(sf)
+    s = merge_jobs.merge_summary(spark, folder).collect()[0]
+    assert s.n_unknown == s.n_groups + s.n_absorbed + s.n_unmerged
+    assert s.n_edges <= s.n_candidates
+    assert merge_jobs.unmerged_unknowns(spark, folder).count() == s.n_unmerged
+    audit = merge_jobs.merge_audit(spark, folder, str(tmp_path / "audit"))
+    assert audit.count() == s.n_groups + s.n_absorbed
+    assert audit.filter("is_main").count() == s.n_groups
+    mains = {r.group_no: (r.main_id, r.n_members) for r in merge_jobs.merge_main_feature(spark, folder).collect()}
+    assert len(mains) == s.n_groups and sorted(mains) == list(range(1, s.n_groups + 1))
+    sizes = {r.group_no: r["count"] for r in audit.groupBy("group_no").count().collect()}
+    assert {g: n for g, (_, n) in mains.items()} == sizes
