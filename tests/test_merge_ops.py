@@ -20,7 +20,7 @@ from chromaflow.operators import merge
 
 
 def sequential_groups(order, edges):
-    """The reference walk: rows in order; an unused row absorbs its unused later matches."""
+    """The sequential walk: rows in order; an unused row absorbs its unused later matches."""
     later = {n: [] for n in order}
     for a, b in edges:
         later[a].append(b)
@@ -204,3 +204,32 @@ def test_group_mains_pick_largest_total_then_earliest(spark):
     got = {r.group_no: (r.main_id, r.merged_ids, r.n_members, r.group_total)
            for r in merge.group_mains(df).collect()}
     assert got == {1: (11, "11_10_12", 3, 250.0), 2: (20, "20_21", 2, 0.0)}
+
+
+def test_global_row_number_is_independent_of_partitions(spark):
+    from chromaflow.operators.ranking import global_row_number
+
+    rng = random.Random(5)
+    ords = rng.sample(range(100_000), 3000)
+    df = spark.createDataFrame([(k, o) for k, o in enumerate(ords)], "id BIGINT, o BIGINT")
+    want = {k: rank + 1 for rank, (o, k) in enumerate(sorted((o, k) for k, o in enumerate(ords)))}
+    for parts in (1, 3, 8):
+        got = {r.id: r.row_no for r in global_row_number(df, ["o"], partitions=parts).collect()}
+        assert got == want, parts
+
+
+def test_merge_groups_are_independent_of_shuffle_partitions(spark):
+    import os
+
+    from chromaflow.plans import merge as merge_jobs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "5"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(sorted(tuple(r) for r in merge_jobs.merge_groups(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] and results[0]
