@@ -143,3 +143,33 @@ def test_rename_unknowns_equal_plain_rule(spark, current):
         else:
             want = (r.name, False)
         assert got[r.feature_id] == want, r.feature_id
+
+
+INT = re.compile(r"^[+-]?[0-9]+$")
+
+
+def test_spectrum_vectors_equal_plain_parser(spark, current):
+    folder, rows = current
+    got = {}
+    for r in spectra_jobs.spectrum_vectors(spark, folder).collect():
+        got.setdefault(r.feature_id, []).append((r.mz, r.intensity, r.valid))
+    want = {}
+    for r in rows:
+        if r.spectrum is not None:
+            text = r.spectrum
+        elif r.spectrum_pairs is not None:
+            text = " ".join(f"{m}:{i}" for m, i in CONVERTIBLE.findall(r.spectrum_pairs))
+        else:
+            continue
+        tokens = [t for t in re.split(r"\s+", text.strip()) if ":" in t]
+        if not tokens:
+            continue
+        pairs = [(t.split(":")[0], t.split(":")[1]) for t in tokens]
+        if not all(INT.match(m) and NUMBER.match(i) for m, i in pairs):
+            want[r.feature_id] = [(None, None, False)]
+            continue
+        vec = {}
+        for m, i in pairs:
+            vec[int(m)] = float(i)  # a repeated m/z keeps its last value
+        want[r.feature_id] = [(m, vec[m], True) for m in sorted(vec)]
+    assert {k: sorted(v, key=lambda x: (x[0] is None, x[0] or 0)) for k, v in got.items()} == want
