@@ -157,3 +157,35 @@ def test_merge_jobs_agree_with_each_other(spark, sf, tmp_path):
     assert len(mains) == s.n_groups and sorted(mains) == list(range(1, s.n_groups + 1))
     sizes = {r.group_no: r["count"] for r in audit.groupBy("group_no").count().collect()}
     assert {g: n for g, (_, n) in mains.items()} == sizes
+
+
+def same_cell(a, b):
+    """Null-safe equality with NaN equal to NaN and distinct from NULL."""
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) and isinstance(b, float) and a != a and b != b:
+        return True
+    return a == b
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_repeated_rows_report_equals_plain_count(spark, sf, tmp_path):
+    from chromaflow.plans import sheet as sheet_jobs
+
+    folder = sf_dir(sf)
+    rows = pq.read_table(os.path.join(folder, "feature_sheet.parquet")).to_pylist()
+    by_feature = {}
+    for r in rows:
+        by_feature.setdefault(r["feature_id"], []).append(r)
+    compare = [c for c in rows[0] if c not in ("feature_id", "exported_at")]
+    want = {}
+    for fid, rs in by_feature.items():
+        if len(rs) < 2:
+            continue
+        exports = sorted({r["exported_at"] for r in rs})
+        latest = next(r for r in rs if r["exported_at"] == exports[-1])
+        older = [next(r for r in rs if r["exported_at"] == t) for t in exports[:-1]]
+        changed = sorted({c for o in older for c in compare if not same_cell(o[c], latest[c])})
+        want[fid] = (len(rs), len(rs) - len(exports), len(exports) - 1, changed)
+    got = sheet_jobs.repeated_rows_report(spark, folder, str(tmp_path / "quarantine")).collect()
+    assert {r.feature_id: (r.n_rows, r.n_exact_repeats, r.n_superseded, list(r.changed_columns)) for r in got} == want
