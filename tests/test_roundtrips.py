@@ -189,3 +189,19 @@ def test_repeated_rows_report_equals_plain_count(spark, sf, tmp_path):
         want[fid] = (len(rs), len(rs) - len(exports), len(exports) - 1, changed)
     got = sheet_jobs.repeated_rows_report(spark, folder, str(tmp_path / "quarantine")).collect()
     assert {r.feature_id: (r.n_rows, r.n_exact_repeats, r.n_superseded, list(r.changed_columns)) for r in got} == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_input_profile_counts_equal_plain_count(spark, sf):
+    from chromaflow.plans import sheet as sheet_jobs
+
+    folder = sf_dir(sf)
+    table = pq.read_table(os.path.join(folder, "feature_sheet.parquet"))
+    want = {}
+    for pos, name in enumerate(table.column_names, start=1):
+        values = table.column(name).to_pylist()
+        # A spreadsheet reader counts NaN as missing, like NULL.
+        filled = sum(1 for v in values if v is not None and not (isinstance(v, float) and v != v))
+        want[name] = (pos, filled, table.num_rows)
+    got = {r.column_name: (r.position, r.non_null, r.n_rows) for r in sheet_jobs.input_profile(spark, folder).collect()}
+    assert got == want
