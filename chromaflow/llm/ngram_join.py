@@ -34,6 +34,7 @@ SIGNATURES_PER_PART = 1_500_000
 ROWS_PER_PART = 250_000
 # Sets that share one signature are compared in pairs of blocks of this size.
 BLOCK = 1024
+HUB_PARTS = 4
 # Up to so many document keys (a few MB) are broadcast to find their texts; more are joined by a shuffle.
 BROADCAST_KEYS = 500_000
 
@@ -94,7 +95,10 @@ def describe_sets(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def shared_signatures(df: DataFrame, text: str, percent: int, parts: int) -> DataFrame:
-    """``(cell, node)``: the sets that share a signature, at most two blocks of them to a cell."""
+    """``(cell, hub, node)``: the sets that share a signature, at most two blocks of them to a cell.
+
+    ``hub`` is the same for most cells of a group of near copies, so cells with much the same sets can be kept together.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         found, nodes, held = [], [], 0
@@ -140,10 +144,13 @@ def shared_signatures(df: DataFrame, text: str, percent: int, parts: int) -> Dat
                     both = np.concatenate([first, blocks[j]])
                     cells.append(np.repeat(mix(pairs[start:start + 1, 0] + np.uint64((i << 32) + j)), len(both)))
                     nodes.append(both)
-        return pa.table({"cell": np.concatenate(cells).view(np.int64), "node": np.concatenate(nodes).view(np.int64)})
+        cells, nodes = np.concatenate(cells), np.concatenate(nodes)
+        starts = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1]))) if len(cells) else np.zeros(0, dtype=int)
+        hubs = np.repeat(nodes[starts], np.diff(np.append(starts, len(cells))))  # nodes of a cell are in order
+        return pa.table({"cell": cells.view(np.int64), "hub": hubs.view(np.int64), "node": nodes.view(np.int64)})
 
     packed = df.select(df[text].alias("text")).mapInArrow(sign, "part int, pairs binary")
-    return packed.groupBy("part").applyInArrow(meet, "cell bigint, node bigint")
+    return packed.groupBy("part").applyInArrow(meet, "cell bigint, hub bigint, node bigint")
 
 
 def close_pairs(cell: np.ndarray, at: np.ndarray, n: np.ndarray, group: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
@@ -202,7 +209,9 @@ def candidate_links(shared: DataFrame, sets: DataFrame, parts: int, percent: int
             pairs = pairs[np.unique(pairs[:, 1], return_index=True)[1]]
         return pa.table({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
 
-    rows = shared.withColumn("part", F.pmod("cell", F.lit(parts)).cast("int"))
+    # a hub's cells go to a few parts, not to one, as a group of near copies can be large
+    part = F.pmod(F.xxhash64("hub", F.pmod("cell", F.lit(HUB_PARTS))), F.lit(parts)).cast("int")
+    rows = shared.select("cell", "node", part.alias("part"))
     wanted = (rows.select("part", "node").distinct().join(sets, "node")
               .select(*(F.col(c).alias(c) for c in ("part", "node", "first", "n", "bits", "grp"))))
     found = rows.groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(compare, "a bigint, b bigint")

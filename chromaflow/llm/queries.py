@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chromaflow.llm import bpe, chat, line_templates, ngram_join, packing, quality, toxicity, url_rules, vector_search
+from chromaflow.llm import bpe, chat, line_templates, ngram_join, packing, ppm, quality, toxicity, url_rules, vector_search
 from chromaflow.llm.url_rules import UrlRule
 
 #: Hosts and paths decided by hand.
@@ -93,3 +93,10 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the largest inner product for every vector whose id is divisible by 50."""
     return vector_search.top_matches(table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a PPM model and a word-unigram baseline, both trained outside fold 1."""
+    docs = table(spark, folder, "documents")
+    scores = ppm.score_texts(docs, "crc32(cast(cast(doc_id as string) as binary)) % 5 != 1")
+    return scores.select("doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -26,6 +26,11 @@ _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z lower-cased."""
+    return _LOWER[data]
+
+
 def _powers(n: int) -> np.ndarray:
     out = np.full(n, _BASE, dtype=np.uint64)
     out[:1] = 1
