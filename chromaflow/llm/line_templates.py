@@ -32,7 +32,7 @@ def parse_lines(df: DataFrame, depth: int, min_tokens: int, key: str, text: str)
 
     def part(k: int) -> Column:
         first, end = F.floor(n * k / PARTS).cast("int"), F.floor(n * (k + 1) / PARTS).cast("int")
-        return F.xxhash64(F.slice(tokens, first + 1, end - first))
+        return F.hash(F.slice(tokens, first + 1, end - first))
 
     return (df.select(df[key].alias("key"), F.posexplode(F.split(df[text], "\n")).alias("line", "body"))
             .select("key", "line", F.filter(F.split(masked, r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("tokens"))

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from chromaflow.llm.shingles import text_runs
 
@@ -100,7 +101,9 @@ def fit(column: pa.Array, toxic: np.ndarray, toxic_share: float | None = None, s
     for buckets, _ in bags:
         seen[buckets] += 1
     slot = np.cumsum(seen >= min_texts, dtype=np.int32) * (seen >= min_texts)  # 0: not used
-    bags = [(slot[b][slot[b] > 0], w[slot[b] > 0] * scale) for b, w in bags]
+    for i, (b, w) in enumerate(bags):  # one by one, so that old and new bags never both exist
+        used = slot[b] > 0
+        bags[i] = slot[b[used]], w[used] * np.float32(scale)
     vectors = rng.normal(0, 0.05, (int(slot.max()) + 1, DIMENSION)).astype(np.float32)
     softmax, bias = rng.normal(0, 0.5, (DIMENSION, 2)).astype(np.float32), np.zeros(2, np.float32)
     state = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, softmax, bias)]
@@ -133,8 +136,8 @@ def fit(column: pa.Array, toxic: np.ndarray, toxic_share: float | None = None, s
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int, key: str = "doc_id", text: str = "text",
-                    label: str = "toxic") -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of at most ``sample_rows`` documents, chosen by a hash of the key, half of them toxic if possible.
+                    label: str = "toxic") -> DataFrame:
+    """``(key, text, toxic)`` of at most ``sample_rows`` documents, chosen by a hash of the key, half of them toxic if possible.
 
     Rows with a NULL key or label are left out; a key with several labels counts as toxic if one of them says so.
     """
@@ -142,9 +145,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int, key: s
            .groupBy(labels[key].alias("key")).agg(F.max(labels[label].cast("int")).alias("toxic")))
     rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key"))
     chosen = one.withColumn("rank", rank).where(F.col("rank") <= max(1, sample_rows // 2)).select("key", "toxic")
-    rows = (docs.select(docs[key].alias("key"), docs[text].alias("text")).join(F.broadcast(chosen), "key")
-            .groupBy("key").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))).toArrow().sort_by("key")
-    return rows["text"].combine_chunks(), rows["toxic"].to_numpy()
+    return (docs.select(docs[key].alias("key"), docs[text].alias("text")).join(F.broadcast(chosen), "key")
+            .groupBy("key").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")))
 
 
 def score(df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -161,10 +163,19 @@ def score(df: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str =
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """A model fitted on at most ``sample_rows`` labelled documents; the toxic share is taken from all ``labels``."""
+    """A model fitted in one task on at most ``sample_rows`` labelled documents; the toxic share is taken from all ``labels``."""
     share = labels.agg(F.avg(labels[label].cast("double"))).first()[0]
-    texts, toxic = labelled_sample(docs, labels, sample_rows, key, text, label)
-    return fit(texts, toxic, share if share and share < 1 else None)
+    share = share if share and share < 1 else None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("key", key_arrow), ("text", pa.string()), ("toxic", pa.int32())])).sort_by("key")
+        model = fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), share)
+        yield pa.record_batch([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.bias])], ["weights", "bias"])
+
+    sample = labelled_sample(docs, labels, sample_rows, key, text, label)
+    key_arrow = to_arrow_type(sample.schema["key"].dataType)
+    found = sample.repartition(1).mapInArrow(run, "weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(found["weights"], np.float32), found["bias"]) if found else fit(pa.array([], pa.string()), np.zeros(0))
 
 
 def reject_toxic(df: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
