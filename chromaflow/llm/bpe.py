@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from chromaflow.llm.batches import text_slices
 
@@ -33,8 +34,8 @@ WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE
 # A space after white space: only then can a split at spaces differ from a split into words.
 SPACE_RUN = regex.compile(rf"[{WHITE}] ")
 SPACE_AFTER_WORD = regex.compile(rf"(?<=[^{WHITE}])(?= )", regex.V1)
-# Entries a worker keeps per table before it starts afresh; this bounds memory, not what is encoded.
-CACHE_ENTRIES = 400_000
+# Entries a worker keeps per table; this bounds memory, not what is encoded.
+CACHE_ENTRIES = 250_000
 
 
 def byte_letters() -> list[str]:
@@ -45,16 +46,20 @@ def byte_letters() -> list[str]:
 
 
 class _Kept(dict):
-    """Results by key, made on first use; emptied when full."""
+    """Results by key, made on first use.  When full, only those used again since the last time stay."""
 
-    def __init__(self, make):
+    def __init__(self, make, entries: int = CACHE_ENTRIES):
         super().__init__()
-        self.make = make
+        self.make, self.entries, self.older = make, entries, {}
 
     def __missing__(self, key):
-        if len(self) >= CACHE_ENTRIES:
+        if len(self) >= self.entries:
+            self.older = dict(self)
             self.clear()
-        self[key] = value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
         return value
 
 
@@ -64,9 +69,7 @@ class ByteBPE:
     def __init__(self, path: str):
         spec = json.load(open(path, encoding="utf-8"))
         letters = byte_letters()
-        self._letters = dict(enumerate(letters))
         byte_of = {c: b for b, c in enumerate(letters)}
-        self._model = Tokenizer.from_file(path).model
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         vocab = {t: bytes(byte_of[c] for c in t) for t in spec["model"]["vocab"] if t not in added}
         self._bytes = [b""] * (1 + max([*spec["model"]["vocab"].values(), *added.values()]))
@@ -74,25 +77,40 @@ class ByteBPE:
             self._bytes[spec["model"]["vocab"][token]] = raw
         for content, token_id in added.items():
             self._bytes[token_id] = content.encode()
+        # tokens merge in the order of their ids
+        self._merges = tiktoken.Encoding(os.path.basename(path), pat_str=WORD.pattern, special_tokens={},
+                                         mergeable_ranks={raw: spec["model"]["vocab"][token] for token, raw in vocab.items()})
         self._inside = {pair for raw in vocab.values() for pair in zip(raw, raw[1:])}
         self._added = {c: np.uint32(i).tobytes() for c, i in added.items()}
         self._at_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        self._fragments = _Kept(self._encode_fragment)
+        self._fragments = _Kept(self._encode_fragment, CACHE_ENTRIES // 4)
+        self._words = _Kept(self._encode_word)
         self._pieces = _Kept(self._encode_piece)
-        self._after_space = _Kept(lambda piece: self._encode_piece(" " + piece))
+        self._after_space = _Kept(self._encode_after_space)
 
     def fragments(self, word: bytes) -> list[bytes]:
         """``word`` cut at every pair of bytes that occurs inside no token."""
-        inside = self._inside
-        cuts = [0, *(i for i in range(1, len(word)) if (word[i - 1], word[i]) not in inside), len(word)]
+        if self._inside.issuperset(zip(word, word[1:])):
+            return [word]
+        cuts = [0, *(i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self._inside), len(word)]
         return [word[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _encode_fragment(self, fragment: bytes) -> bytes:
-        tokens = self._model.tokenize(fragment.decode("latin-1").translate(self._letters))
-        return np.array([t.id for t in tokens], dtype="<u4").tobytes()
+        return array("I", self._merges._encode_single_piece(fragment)).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        fragments = self.fragments(word.encode())
+        return self._encode_fragment(fragments[0]) if len(fragments) == 1 else b"".join(map(self._fragments.__getitem__, fragments))
+
+    def _encode_after_space(self, piece: str) -> bytes:
+        if piece.isalpha():
+            return self._encode_word(" " + piece)
+        if piece[:-1].isalpha() and piece[-1] in ",.":
+            return self._words[" " + piece[:-1]] + self._words[piece[-1]]
+        return self._encode_piece(" " + piece)
 
     def _encode_piece(self, piece: str) -> bytes:
-        return b"".join(self._fragments[f] for word in WORD.findall(piece) for f in self.fragments(word.encode()))
+        return b"".join(map(self._words.__getitem__, WORD.findall(piece)))
 
     def _encode_plain(self, text: str) -> bytes:
         if not text:

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -143,8 +144,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int, key: s
     """
     one = (labels.where(labels[label].isNotNull() & labels[key].isNotNull())
            .groupBy(labels[key].alias("key")).agg(F.max(labels[label].cast("int")).alias("toxic")))
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("key"), "key"))
-    chosen = one.withColumn("rank", rank).where(F.col("rank") <= max(1, sample_rows // 2)).select("key", "toxic")
+    chosen = reduce(DataFrame.union, (one.where(F.col("toxic") == t).orderBy(F.xxhash64("key"), "key").limit(max(1, sample_rows // 2)) for t in (0, 1)))
     return (docs.select(docs[key].alias("key"), docs[text].alias("text")).join(F.broadcast(chosen), "key")
             .groupBy("key").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")))
 
