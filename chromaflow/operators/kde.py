@@ -1,10 +1,11 @@
 """Gaussian kernel density of log areas and the noise cutoff at its first valley.
 
-The curve is evaluated on an even grid from min to max.  Each task sums
-the kernels of its own values at every grid point (NumPy over Arrow
-batches, in bounded chunks) and emits one partial sum per grid point; Spark
-then adds the partial sums per grid point.  Work grows with values x grid
-points, spread over all tasks; only grid-sized partial sums are shuffled.
+The curve is evaluated on an even grid from min to max.  One partial
+aggregation reduces the values to moments (count and sums of powers of the
+distance to the middle) on cells far narrower than the bandwidth; a series
+around each cell's middle then gives the sum of its kernels at every grid
+point to about 1e-12.  So the work at the grid depends on the range of the
+values in bandwidths, not on their number.
 
 ``binned_curve`` first reduces the values to weights on a fine grid
 (linear binning, one partial aggregation), then evaluates the kernels from
@@ -26,6 +27,8 @@ from chromaflow.functions.arrays import lit
 GRID_POINTS = 1000
 BANDWIDTH_FACTOR = 0.2
 CHUNK = 2048
+CELLS_PER_BANDWIDTH = 50
+MOMENTS = 5
 
 
 def curve_stats(x: DataFrame) -> dict:
@@ -38,27 +41,26 @@ def _grid(lo: float, hi: float, points: int) -> np.ndarray:
     return np.linspace(lo, hi, points)
 
 
-def _kernel_sums(grid: np.ndarray, h: float, weighted: bool):
+def _kernel_sums(grid: np.ndarray, h: float):
+    """Sums of the kernels of all cells: a cell has its middle ``x`` and moments ``m0``, ``m1``... in bandwidths."""
     def run(batches):
         acc = np.zeros(len(grid))
         for pdf in batches:
+            moments = [pdf[c].to_numpy(dtype=float) for c in pdf.columns if c != "x"]
             xs = pdf["x"].to_numpy(dtype=float)
-            ws = pdf["w"].to_numpy(dtype=float) if weighted else None
             for start in range(0, len(xs), CHUNK):
-                d = (grid[None, :] - xs[start:start + CHUNK, None]) / h
-                k = np.exp(-0.5 * d * d)
-                acc += (ws[start:start + CHUNK, None] * k).sum(axis=0) if weighted else k.sum(axis=0)
+                some = slice(start, start + CHUNK)
+                t = (grid[None, :] - xs[some, None]) / h
+                # Hermite polynomials: exp(-(t - d)^2 / 2) = exp(-t^2 / 2) * sum of He_k(t) d^k / k!
+                before, poly, series = 0.0, np.ones_like(t), 0.0
+                for k, m in enumerate(moments):
+                    series = series + poly * (m[some, None] / math.factorial(k))
+                    before, poly = poly, t * poly - k * before
+                acc += (np.exp(-0.5 * t * t) * series).sum(axis=0)
         yield pd.DataFrame({"idx": np.arange(len(grid), dtype=np.int32), "s": acc})
     return run
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
-    return df
-
-
 def _assemble(spark: SparkSession, sums: DataFrame, lo: float, hi: float, n: float, h: float,
               points: int) -> DataFrame:
     step = (hi - lo) / (points - 1)
@@ -77,7 +79,13 @@ def kde_curve(spark: SparkSession, x: DataFrame, points: int = GRID_POINTS,
         return spark.createDataFrame([], "idx INT, x DOUBLE, density DOUBLE")
     h = factor * s["std"]
     grid = _grid(s["lo"], s["hi"], points)
-    sums = _spread(x.select("x")).mapInPandas(_kernel_sums(grid, h, False), "idx INT, s DOUBLE")
+    w = h / CELLS_PER_BANDWIDTH
+    middle = f"((CAST(j AS DOUBLE) + 0.5) * {lit(w)} + {lit(s['lo'])})"
+    cells = (x.selectExpr("x", f"CAST(floor((x - {lit(s['lo'])}) / {lit(w)}) AS BIGINT) AS j")
+             .selectExpr("j", f"(x - {middle}) / {lit(h)} AS d")
+             .groupBy("j").agg(*(F.expr(f"sum(pow(d, {k}))").alias(f"m{k}") for k in range(MOMENTS)))
+             .selectExpr(f"{middle} AS x", *(f"m{k}" for k in range(MOMENTS))))
+    sums = cells.mapInPandas(_kernel_sums(grid, h), "idx INT, s DOUBLE")
     return _assemble(spark, sums, s["lo"], s["hi"], s["n"], h, points)
 
 
@@ -97,7 +105,7 @@ def binned_curve(spark: SparkSession, x: DataFrame, points: int = GRID_POINTS,
                .groupBy("j").agg(F.sum("w").alias("w"))
                .selectExpr(f"CAST(j AS DOUBLE) * {lit(w)} + {lit(lo)} AS x", "w"))
     grid = _grid(lo, s["hi"], points)
-    sums = _spread(weights).mapInPandas(_kernel_sums(grid, h, True), "idx INT, s DOUBLE")
+    sums = weights.mapInPandas(_kernel_sums(grid, h), "idx INT, s DOUBLE")
     return _assemble(spark, sums, lo, s["hi"], s["n"], h, points)
 
 

@@ -92,11 +92,14 @@ def similarities(pairs: DataFrame, unknowns: DataFrame) -> DataFrame:
         "id_a", "id_b", "ord_a", "ord_b", "base_mass",
         f"{let_map('vec_b', 'map_b', dot)} AS d",
         f"{sums[0]} AS sa", f"{sums[1]} AS sb", f"{sums[2]} AS qa", f"{sums[3]} AS qb",
-        "size(array_union(transform(vec_a, e -> e.mz), transform(vec_b, e -> e.mz))) AS n")
+        "size(array_union(transform(vec_a, e -> e.mz), transform(vec_b, e -> e.mz))) AS n",
+        *(f"size(array_distinct(transform({v}, e -> e.intensity))) AS kinds_{v[-1]}" for v in ("vec_a", "vec_b")),
+        "size(vec_a) AS n_a", "size(vec_b) AS n_b")
     return scored.selectExpr(
         "id_a", "id_b", "ord_a", "ord_b", "base_mass",
         f"d / (sqrt(qa) * sqrt(qb) + {lit(NDP_EPSILON)}) AS ndp",
-        "CASE WHEN n > 0 AND (qa - sa * sa / n) > 0 AND (qb - sb * sb / n) > 0 "
+        # a spectrum with one intensity at every m/z of both has no variance, which rounding can hide
+        "CASE WHEN n > 0 AND NOT (n_a = n AND kinds_a = 1) AND NOT (n_b = n AND kinds_b = 1) AND (qa - sa * sa / n) > 0 AND (qb - sb * sb / n) > 0 "
         "THEN (d - sa * sb / n) / sqrt((qa - sa * sa / n) * (qb - sb * sb / n)) END AS disco")
 
 

@@ -65,6 +65,8 @@ def _em_cells(k: int, tol: float, max_iter: int):
             if ll - prev < tol:
                 break
             prev = ll
+        else:
+            raise RuntimeError(f"the mixture fit did not converge in {max_iter} steps")
         return pd.DataFrame({"weight": pi, "mean": mu, "var": var})
     return run
 
@@ -110,6 +112,8 @@ def _fit_binned(x: DataFrame, k: int, bins: int, tol: float, max_iter: int) -> l
     x = x.select("x").persist()
     try:
         lo, hi = x.agg(F.min("x"), F.max("x")).collect()[0]
+        if lo is None:
+            return []  # no values, no components
         width = (hi - lo) / bins if hi > lo else 1.0
         cells = (x.selectExpr(f"LEAST(CAST(floor((x - {lit(lo)}) / {lit(width)}) AS INT), {bins - 1}) AS j")
                  .groupBy("j").agg(F.count(F.lit(1)).cast("double").alias("w"))
@@ -153,6 +157,8 @@ def crossing(m1: float, s1: float, m2: float, s2: float) -> float:
 
 
 def gmm_cutoff_table(spark: SparkSession, comps: list[dict]) -> DataFrame:
+    if not comps:
+        return spark.createDataFrame([(None,) * 6], "m1 DOUBLE, s1 DOUBLE, m2 DOUBLE, s2 DOUBLE, log_cutoff DOUBLE, gmm_cutoff DOUBLE")
     c1, c2 = comps[0], comps[1]
     x = crossing(c1["mean"], c1["sigma"], c2["mean"], c2["sigma"])
     return spark.createDataFrame([(c1["mean"], c1["sigma"], c2["mean"], c2["sigma"], x, 10 ** x)],
@@ -167,8 +173,10 @@ def component_curves(curve: DataFrame, comps: list[dict]) -> DataFrame:
     return curve.selectExpr("idx", "x", f"{pdf(comps[0])} AS density_1", f"{pdf(comps[1])} AS density_2")
 
 
-def combine(kde_cutoff: float | None, gmm_cutoff: float) -> dict:
+def combine(kde_cutoff: float | None, gmm_cutoff: float | None) -> dict:
     found = [v for v in (kde_cutoff, gmm_cutoff) if v is not None]
+    if not found:
+        return dict.fromkeys(("cutoff_high", "cutoff_low", "cutoff_mean"))
     return {"cutoff_high": max(found), "cutoff_low": min(found), "cutoff_mean": sum(found) / len(found)}
 
 

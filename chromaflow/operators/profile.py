@@ -67,7 +67,8 @@ def exports_by_month(sheet: DataFrame) -> DataFrame:
     second one.  Re-exports of a month are its rows less the rows of first
     exports in that month, so no window gathers a feature's rows into one task.
     """
-    month = "to_date(date_trunc('month', exported_at))"
+    # months are those of UTC, whatever the session's time zone
+    month = "to_date(date_trunc('month', to_utc_timestamp(exported_at, current_timezone())))"
     per_export = sheet.groupBy("feature_id", "exported_at").agg(F.count(F.lit(1)).alias("n"))
     by_month = (per_export.groupBy(F.expr(month).alias("month"))
                 .agg(F.sum("n").alias("n_rows"), F.count_distinct("feature_id").alias("n_features")))

@@ -4,7 +4,7 @@ An ordered window without a partition key moves every row into a single
 task.  ``global_row_number`` instead range-partitions the rows by the
 order key, numbers rows inside each partition, and adds the row count of
 all earlier partitions; only one count per partition reaches the driver.
-The partitioned table is checkpointed so that counting and numbering see
+The partitioned table is written so that counting and numbering see
 the same partitions.
 """
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chromaflow.sources.tables import materialise
+
 
 def global_row_number(df: DataFrame, order_cols: list[str], name: str = "row_no",
                       partitions: int | None = None) -> DataFrame:
@@ -20,8 +22,8 @@ def global_row_number(df: DataFrame, order_cols: list[str], name: str = "row_no"
     spark = df.sparkSession
     n_parts = partitions or max(1, spark.sparkContext.defaultParallelism)
     ordered = (df.repartitionByRange(n_parts, *order_cols)
-               .withColumn("_part", F.spark_partition_id())
-               .checkpoint())
+               .withColumn("_part", F.spark_partition_id()))
+    ordered = materialise(ordered, "row-numbers")
     counts = ordered.groupBy("_part").count().collect()
     offsets, running = {}, 0
     for row in sorted(counts, key=lambda r: r["_part"]):

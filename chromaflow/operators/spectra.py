@@ -60,17 +60,21 @@ def with_base_mass(current: DataFrame) -> DataFrame:
             .withColumn("recomputed", F.lit(True)))
 
 
+#: Intensity of the repaired quantification mass as a percentage of the base peak, from ``qi`` and ``bi``.
+RATIO = ("CASE WHEN qi IS NULL THEN NULL WHEN bi IS NOT NULL AND bi <> 0 THEN "
+         "CASE WHEN abs(qi / bi * 100) >= 10 THEN bround(qi / bi * 100, 0) ELSE qi / bi * 100 END END")
+
+
 def repaired_masses(current: DataFrame, source: str | None = None) -> DataFrame:
-    """feature_id, peaks, parsed input, base peak and repaired quant mass."""
+    """The columns of ``current`` with peaks ``pk``, parsed input ``qm_in``, base peak ``bp`` and repaired mass ``qm``."""
     src = source or row_source()
     num = S.NUMBER
     parsed = f"CASE WHEN trim(quant_mass) RLIKE '{num}' THEN try_cast(trim(quant_mass) AS DOUBLE) END"
     step1 = "CASE WHEN qm_in > 0 THEN qm_in ELSE bp.mz END"
     return (current
-            .selectExpr("feature_id", f"{S.peaks(src)} AS pk", f"{parsed} AS qm_in")
-            .selectExpr("feature_id", "pk", "qm_in", f"{S.base_peak('pk')} AS bp")
-            .selectExpr("feature_id", "pk", "qm_in", "bp",
-                        let(step1, "q1", f"CASE WHEN {S.has_mass('pk', 'q1')} THEN q1 ELSE bp.mz END") + " AS qm"))
+            .selectExpr("*", f"{S.peaks(src)} AS pk", f"{parsed} AS qm_in")
+            .selectExpr("*", f"{S.base_peak('pk')} AS bp")
+            .selectExpr("*", let(step1, "q1", f"CASE WHEN {S.has_mass('pk', 'q1')} THEN q1 ELSE bp.mz END") + " AS qm"))
 
 
 def quant_mass_repair(current: DataFrame) -> DataFrame:
@@ -79,12 +83,13 @@ def quant_mass_repair(current: DataFrame) -> DataFrame:
 
 
 def qm_bm_ratio(current: DataFrame) -> DataFrame:
-    ratio = ("CASE WHEN qi IS NULL THEN NULL WHEN bi IS NOT NULL AND bi <> 0 THEN "
-             "CASE WHEN abs(qi / bi * 100) >= 10 THEN bround(qi / bi * 100, 0) ELSE qi / bi * 100 END END")
-    return (repaired_masses(current)
-            .selectExpr("feature_id", f"{S.intensity_at('pk', 'qm')} AS qi", f"{S.intensity_at('pk', 'bp.mz')} AS bi")
-            .selectExpr("feature_id", f"{ratio} AS ratio_pct",
-                        f"CASE WHEN qi IS NULL THEN '{QM_NOT_FOUND}' ELSE 'ok' END AS status"))
+    return with_ratio(repaired_masses(current)).select("feature_id", "ratio_pct", "status")
+
+
+def with_ratio(repaired: DataFrame) -> DataFrame:
+    """Adds ``ratio_pct`` and ``status`` to the result of ``repaired_masses``."""
+    return (repaired.selectExpr("*", f"{S.intensity_at('pk', 'qm')} AS qi", f"{S.intensity_at('pk', 'bp.mz')} AS bi")
+            .selectExpr("*", f"{RATIO} AS ratio_pct", f"CASE WHEN qi IS NULL THEN '{QM_NOT_FOUND}' ELSE 'ok' END AS status"))
 
 
 def spectrum_convert(current: DataFrame, column: str = "spectrum_pairs") -> DataFrame:

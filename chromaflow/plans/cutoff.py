@@ -8,6 +8,7 @@ from chromaflow.operators import distribution as dist
 from chromaflow.operators import kde, mixture, reshape
 from chromaflow.plans.common import DEFAULT_CUTOFF, load
 from chromaflow.sources.sheet import table_path
+from chromaflow.sources.tables import materialise
 
 
 def positive_areas(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,12 +35,12 @@ def two_pass(x: DataFrame, build) -> DataFrame:
     Curves and histograms read the values twice: once for the range and
     spread that fix the grid, once for the counts or kernel sums.  The
     values are cached for both passes and the grid-sized result (its size is
-    set by the grid parameter, not by the data) is checkpointed, so the
+    set by the grid parameter, not by the data) is written, so the
     cache is released before the result is returned.
     """
     x = x.persist()
     try:
-        return build(x).checkpoint()
+        return materialise(build(x), "area-curve")
     finally:
         x.unpersist()
 
@@ -94,8 +95,7 @@ def estimates(spark: SparkSession, folder: str) -> dict:
         comps = mixture.fit_mixture(x)
     finally:
         x.unpersist()
-    c1, c2 = comps[0], comps[1]
-    gmm = 10 ** mixture.crossing(c1["mean"], c1["sigma"], c2["mean"], c2["sigma"])
+    gmm = 10 ** mixture.crossing(*(c[k] for c in comps[:2] for k in ("mean", "sigma"))) if comps else None
     out = {"n_values": stats["n"], "kde_cutoff": valley.kde_cutoff, "n_minima": valley.n_minima, "gmm_cutoff": gmm}
     out.update(mixture.combine(valley.kde_cutoff, gmm))
     return out

@@ -17,7 +17,7 @@ from chromaflow.operators import merge, reshape
 from chromaflow.operators.naming import is_unknown
 from chromaflow.plans.common import load
 from chromaflow.sources.sheet import SampleSet
-from chromaflow.sources.tables import output_dir, write_table
+from chromaflow.sources.tables import materialise, output_dir, write_table
 
 
 class MergeRun:
@@ -34,7 +34,7 @@ class MergeRun:
 
     @cached_property
     def unknowns(self) -> DataFrame:
-        return merge.unknown_features(self.current, self.samples, self.keyword).checkpoint()
+        return materialise(merge.unknown_features(self.current, self.samples, self.keyword), "merge-unknowns")
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -46,7 +46,7 @@ class MergeRun:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return merge.match_edges(self.scored, self.measure, self.threshold).checkpoint()
+        return materialise(merge.match_edges(self.scored, self.measure, self.threshold), "merge-edges")
 
     @cached_property
     def _grouped(self) -> tuple[DataFrame, DataFrame]:
@@ -54,11 +54,11 @@ class MergeRun:
         g = merge.greedy_groups(self.edges)
         g = merge.number_groups(g, self.unknowns.select("feature_id", "ord"))
         members = g.join(self.unknowns.select("feature_id", "ord", "total_area"), "feature_id")
-        mains = merge.group_mains(members).checkpoint()
+        mains = materialise(merge.group_mains(members), "merge-mains")
         members = (members.join(mains.select("group_no", "main_id"), "group_no")
                    .selectExpr("feature_id", "seed_id", "group_no", "is_seed", "ord", "total_area",
-                               "feature_id = main_id AS is_main").checkpoint())
-        return members, mains
+                               "feature_id = main_id AS is_main"))
+        return materialise(members, "merge-members"), mains
 
     @property
     def groups(self) -> DataFrame:

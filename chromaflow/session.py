@@ -8,7 +8,6 @@ the library never falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,17 +40,12 @@ def build_session(master: str = "local[*]", app_name: str = "chromaflow",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Taken from ``spark.checkpoint.dir``.  Only a local-mode session (one
-    machine, so any local folder is shared by all its tasks) without that
-    setting gets a fresh temporary folder; a cluster session without it is
-    an error.
+    Taken from ``spark.checkpoint.dir``; a session without it is an error.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if not path and sc.master.startswith("local"):
-            path = tempfile.mkdtemp(prefix="chromaflow-checkpoint-")
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir()

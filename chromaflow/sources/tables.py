@@ -25,9 +25,21 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.read.parquet(path)
 
 
+def materialise(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back, which cuts its lineage."""
+    return write_table(df, new_work_dir(df.sparkSession, job))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed table (with its ``_SUCCESS`` marker) is at ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def table_version(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Size and time of the last change of the table at ``path``; None if there is none."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (fs.getContentSummary(hpath).getLength(), fs.getFileStatus(hpath).getModificationTime()) if fs.exists(hpath) else None

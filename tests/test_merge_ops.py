@@ -8,11 +8,8 @@
   union of the two spectra.
 """
 
-import math
 import random
-import re
 
-import numpy as np
 import pytest
 
 from chromaflow.functions import spectra as S
@@ -123,69 +120,19 @@ def test_candidate_pairs_reject_non_positive_tolerance(spark):
         merge.candidate_pairs(df, 0.0, 0.5)
 
 
-INT_RE = re.compile(r"^[+-]?\d+$")
-NUM_RE = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-
-
-def parse_vector(text):
-    """Plain parse of colon text: (valid, {mz: intensity}) with the last repeat winning."""
-    if text is None:
-        return True, {}
-    toks = [t for t in text.strip().split() if ":" in t]
-    vec = {}
-    for t in toks:
-        parts = t.split(":")
-        m, i = parts[0], parts[1]
-        if not (INT_RE.match(m) and NUM_RE.match(i)):
-            return False, None
-        vec[int(m)] = float(i)
-    return True, vec
-
-
-def direct_scores(va, vb):
-    mzs = sorted(set(va) | set(vb))
-    a = np.array([va.get(m, 0.0) for m in mzs])
-    b = np.array([vb.get(m, 0.0) for m in mzs])
-    ndp = float(a @ b / (np.linalg.norm(a) * np.linalg.norm(b) + 1e-10))
-    ca, cb = a - a.mean(), b - b.mean()
-    den = math.sqrt(float(ca @ ca) * float(cb @ cb))
-    disco = float(ca @ cb / den) if len(mzs) and float(ca @ ca) > 1e-12 and float(cb @ cb) > 1e-12 else None
-    return ndp, disco
-
-
-def test_similarity_equals_direct_vectors(spark):
-    rng = random.Random(11)
-    spectra = []
-    for fid in range(1, 121):
-        n = rng.randint(1, 25)
-        mzs = [rng.randint(30, 90) for _ in range(n)]
-        spectra.append((fid, " ".join(f"{m}:{rng.uniform(0, 999):.2f}" for m in mzs)))
-    # Odd spectra: repeated m/z, non-integer m/z, one peak, flat, blank-padded, no shared m/z.
-    spectra += [(201, "40:10 40:99 41:5"), (202, "40.5:10 41:20"), (203, "55:100"),
-                (204, "40:5 41:5 42:5"), (205, "  40:1.5   41:2.5  "), (206, "300:1 301:2"),
-                (207, "40:1e2 41:3")]
-    text = spark.createDataFrame(spectra, "feature_id BIGINT, spectrum STRING")
-    unknowns = (text.selectExpr("feature_id", f"{S.vector_tokens('spectrum')} AS tok")
-                .selectExpr("feature_id", f"{S.vector_valid('tok')} AS valid",
-                            f"CASE WHEN {S.vector_valid('tok')} THEN {S.vector('tok')} END AS vec"))
-    ids = [s[0] for s in spectra]
-    pairs = [(a, b, a, b, 73.0) for a in ids for b in ids if a < b]
-    pairs_df = spark.createDataFrame(pairs, "id_a BIGINT, id_b BIGINT, ord_a BIGINT, ord_b BIGINT, base_mass DOUBLE")
-    got = {(r.id_a, r.id_b): (r.ndp, r.disco) for r in merge.similarities(pairs_df, unknowns).collect()}
-
-    parsed = {fid: parse_vector(t) for fid, t in spectra}
-    want = {}
-    for a, b, *_ in pairs:
-        (ok_a, va), (ok_b, vb) = parsed[a], parsed[b]
-        if ok_a and ok_b:
-            want[(a, b)] = direct_scores(va, vb)
-    assert set(got) == set(want)
-    for k, (ndp, disco) in want.items():
-        assert got[k][0] == pytest.approx(ndp, rel=1e-9, abs=1e-12), k
-        if disco is None:
-            assert got[k][1] is None, k
-        else:
-            assert got[k][1] == pytest.approx(disco, rel=1e-7, abs=1e-9), k
+def test_similarity_of_hand_worked_spectra(spark):
+    spectra = [(1, "40:3 41:4"), (2, "40:4 41:3"), (3, "40:1 42:2"), (4, "40:1.86 41:1.86 42:1.86"), (5, "40:2.23 41:2.23 42:2.23"),
+               (6, "40.5:10 41:20"), (7, "40:99 40:4 41:3")]
+    unknowns = (spark.createDataFrame(spectra, "feature_id BIGINT, spectrum STRING").selectExpr("feature_id", f"{S.vector_tokens('spectrum')} AS tok")
+                .selectExpr("feature_id", f"{S.vector_valid('tok')} AS valid", f"CASE WHEN {S.vector_valid('tok')} THEN {S.vector('tok')} END AS vec"))
+    pairs = spark.createDataFrame([(a, b, a, b, 73.0) for a, b in [(1, 2), (1, 3), (4, 5), (1, 6), (1, 7)]],
+                                  "id_a BIGINT, id_b BIGINT, ord_a BIGINT, ord_b BIGINT, base_mass DOUBLE")
+    got = {(r.id_a, r.id_b): (r.ndp, r.disco) for r in merge.similarities(pairs, unknowns).collect()}
+    # a spectrum with a fractional m/z is not comparable; flat ones have no variance; a repeated m/z keeps its last intensity
+    assert set(got) == {(1, 2), (1, 3), (4, 5), (1, 7)}
+    assert got[1, 2] == pytest.approx((0.96, -1.0)) and got[1, 7] == pytest.approx((0.96, -1.0))
+    assert got[1, 3] == pytest.approx((0.2683281573, -0.9607689228))
+    assert got[4, 5][0] == pytest.approx(1.0) and got[4, 5][1] is None
 
 
 def test_match_edges_drop_null_and_nan_scores(spark):

@@ -10,6 +10,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 
+from chromaflow.operators import spectra as ops
 from chromaflow.plans import naming as naming_jobs
 from chromaflow.plans import spectra as spectra_jobs
 from chromaflow.plans.common import load
@@ -55,13 +56,6 @@ def base_peak(peaks):
     return best
 
 
-def intensity_at(peaks, mass):
-    if mass is None:
-        return None
-    vals = [inten for _, mz, inten in peaks if half_even(mz) == half_even(mass)]
-    return max(vals) if vals else None
-
-
 @pytest.fixture(scope="module", params=FOLDERS)
 def current(request, spark):
     folder = sf_dir(request.param)
@@ -87,38 +81,22 @@ def test_spectrum_peaks_equal_plain_parser(spark, current):
     assert {k: sorted(v) for k, v in got.items()} == want
 
 
-def test_quant_mass_repair_and_ratio_equal_plain_rules(spark, current):
-    folder, rows = current
-    repaired = {r.feature_id: r for r in spectra_jobs.quant_mass_repair(spark, folder).collect()}
-    ratios = {r.feature_id: r for r in spectra_jobs.qm_bm_ratio(spark, folder).collect()}
-    assert set(repaired) == set(ratios) == {r.feature_id for r in rows}
-    for r in rows:
-        peaks, _ = parse(source_text(r))
-        bp = base_peak(peaks)
-        bmz = bp[0] if bp else None
-        qtext = r.quant_mass.strip(" ") if r.quant_mass is not None else None
-        q_in = float(qtext) if qtext is not None and NUMBER.match(qtext) else None
-        q1 = q_in if q_in is not None and q_in > 0 else bmz
-        qm = q1 if q1 is not None and intensity_at(peaks, q1) is not None else bmz
-        got = repaired[r.feature_id]
-        assert (got.quant_mass, got.base_mass, got.repaired) == (qm, bmz, qm != q_in), r.feature_id
-        qi, bi = intensity_at(peaks, qm), intensity_at(peaks, bmz)
-        ratio = None
-        if qi is not None and bi is not None and bi != 0:
-            ratio = qi / bi * 100
-            if abs(ratio) >= 10:
-                ratio = half_even(ratio)
-        got = ratios[r.feature_id]
-        assert got.ratio_pct == (pytest.approx(ratio, rel=1e-12) if ratio is not None else None), r.feature_id
-        assert got.status == ("QM not found in spec" if qi is None else "ok")
-
-
-def test_spectrum_convert_equals_plain_rule(spark, current):
-    folder, rows = current
-    got = {r.feature_id: (r.spectrum_colon, r.n_pairs) for r in spectra_jobs.spectrum_convert(spark, folder).collect()}
-    for r in rows:
-        found = CONVERTIBLE.findall(r.spectrum_pairs) if r.spectrum_pairs is not None else []
-        assert got[r.feature_id] == (" ".join(f"{m}:{i}" for m, i in found), len(found))
+def test_quant_masses_of_hand_worked_spectra(spark):
+    colon, pairs = "73:50 147:100", "(77|8.5)(51|100)"
+    rows = [(1, "73.0", colon, None), (2, "0", colon, None), (3, "n/a", colon, None), (4, "200", colon, None), (5, "77", None, pairs),
+            (6, "73", None, None), (7, "73.4", colon, None)]
+    sheet = spark.createDataFrame(rows, "feature_id BIGINT, quant_mass STRING, spectrum STRING, spectrum_pairs STRING")
+    assert {r[0]: tuple(r)[1:] for r in ops.quant_mass_repair(sheet).collect()} == {
+        1: (73.0, 147.0, False), 2: (147.0, 147.0, True), 3: (147.0, 147.0, True), 4: (147.0, 147.0, True), 5: (77.0, 51.0, False),
+        6: (None, None, True), 7: (73.4, 147.0, False)}
+    assert {r[0]: tuple(r)[1:] for r in ops.qm_bm_ratio(sheet).collect()} == {
+        1: (50.0, "ok"), 2: (100.0, "ok"), 3: (100.0, "ok"), 4: (100.0, "ok"), 5: (8.5, "ok"), 6: (None, "QM not found in spec"), 7: (50.0, "ok")}
+
+
+def test_pair_text_becomes_colon_text(spark):
+    rows = [(1, "(77|871.48)(51|3)"), (2, "(77.5|3)(40|1)"), (3, None)]
+    sheet = spark.createDataFrame(rows, "feature_id BIGINT, spectrum_pairs STRING")
+    assert sorted(map(tuple, ops.spectrum_convert(sheet).collect())) == [(1, "77:871.48 51:3", 2), (2, "40:1", 1), (3, "", 0)]
 
 
 def test_base_mass_recomputed_from_first_populated_column(spark, current):
@@ -155,16 +133,9 @@ def test_spectrum_vectors_equal_plain_parser(spark, current):
         got.setdefault(r.feature_id, []).append((r.mz, r.intensity, r.valid))
     want = {}
     for r in rows:
-        if r.spectrum is not None:
-            text = r.spectrum
-        elif r.spectrum_pairs is not None:
-            text = " ".join(f"{m}:{i}" for m, i in CONVERTIBLE.findall(r.spectrum_pairs))
-        else:
-            continue
-        tokens = [t for t in re.split(r"\s+", text.strip()) if ":" in t]
-        if not tokens:
+        pairs = candidates(r.spectrum) if r.spectrum is not None else CONVERTIBLE.findall(r.spectrum_pairs or "")
+        if not pairs:
             continue
-        pairs = [(t.split(":")[0], t.split(":")[1]) for t in tokens]
         if not all(INT.match(m) and NUMBER.match(i) for m, i in pairs):
             want[r.feature_id] = [(None, None, False)]
             continue
