@@ -17,6 +17,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ WHITE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000,
 WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE}\p{{L}}\p{{N}}]+"
                      rf"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 # A space after white space: only then can a split at spaces differ from a split into words.
-SPACE_RUN = regex.compile(rf"[{WHITE}] ")
+SPACE_RUNS = [c + " " for c in WHITE]
 SPACE_AFTER_WORD = regex.compile(rf"(?<=[^{WHITE}])(?= )", regex.V1)
 # Entries a worker keeps per table; this bounds memory, not what is encoded.
 CACHE_ENTRIES = 250_000
@@ -106,7 +107,7 @@ class ByteBPE:
         if piece.isalpha():
             return self._encode_word(" " + piece)
         if piece[:-1].isalpha() and piece[-1] in ",.":
-            return self._words[" " + piece[:-1]] + self._words[piece[-1]]
+            return self._after_space[piece[:-1]] + self._words[piece[-1]]
         return self._encode_piece(" " + piece)
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -115,11 +116,12 @@ class ByteBPE:
     def _encode_plain(self, text: str) -> bytes:
         if not text:
             return b""
-        if SPACE_RUN.search(text):
-            return b"".join(map(self._pieces.__getitem__, SPACE_AFTER_WORD.split(text)))
-        first, *rest = text.split(" ")
-        head = self._pieces[first] if first else b""
-        return head + b"".join(map(self._after_space.__getitem__, rest))
+        for run in SPACE_RUNS:
+            if run in text:
+                return b"".join(map(self._pieces.__getitem__, SPACE_AFTER_WORD.split(text)))
+        pieces = text.split(" ")
+        head = self._pieces[pieces[0]] if pieces[0] else b""
+        return head + b"".join(map(self._after_space.__getitem__, islice(pieces, 1, None)))
 
     def encode(self, text: str) -> bytes:
         if self._at_added is None or not self._at_added.search(text):

@@ -24,7 +24,7 @@ PIECE = "struct<start: bigint, length: bigint, sequence_id: bigint, offset: bigi
 
 
 def tokenise(df: DataFrame, tokenizer: str, end_id: int | None, key: str, text: str) -> DataFrame:
-    """``(key, ids binary, task, first)``: the ids of each document and how many tokens its task had before it."""
+    """``(key, ids binary, n, task, first)``: each document's ids, their number, and how many tokens its task had before."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, task, at = load(tokenizer), TaskContext.get().partitionId(), 0
         end = b"" if end_id is None else np.uint32(end_id).tobytes()
@@ -32,11 +32,11 @@ def tokenise(df: DataFrame, tokenizer: str, end_id: int | None, key: str, text:
             ids = [bpe.encode(t or "") + end for t in batch.column("text").to_pylist()]
             ends = at + np.cumsum([len(i) // 4 for i in ids])
             firsts, at = np.concatenate(([at], ends[:-1])), int(ends[-1])
-            yield pa.record_batch([batch.column("key"), pa.array(ids, pa.binary()), pa.array(np.full(len(ids), task, np.int32)), pa.array(firsts)],
-                                  ["key", "ids", "task", "first"])
+            yield pa.record_batch([batch.column("key"), pa.array(ids, pa.binary()), pa.array(np.diff(firsts, append=at)), pa.array(np.full(len(ids), task, np.int32)),
+                                   pa.array(firsts)], ["key", "ids", "n", "task", "first"])
 
     rows = df.select(df[key].alias("key"), df[text].alias("text"))
-    return rows.mapInArrow(encode, f"key {rows.schema['key'].dataType.simpleString()}, ids binary, task int, first bigint")
+    return rows.mapInArrow(encode, f"key {rows.schema['key'].dataType.simpleString()}, ids binary, n bigint, task int, first bigint")
 
 
 def pack(df: DataFrame, tokenizer: str, length: int = 1024, end_id: int | None = 0,
@@ -55,11 +55,11 @@ def pack(df: DataFrame, tokenizer: str, length: int = 1024, end_id: int | None =
     tokenise(df, tokenizer, end_id, key, text).write.option("compression", "zstd").parquet(path)
     tokens = spark.read.parquet(path)
     # One row per task, whatever the number of documents.
-    totals = tokens.groupBy("task").agg(F.max(F.col("first") + F.octet_length("ids") / 4).cast("bigint").alias("n"))
+    totals = tokens.groupBy("task").agg(F.max(F.col("first") + F.col("n")).alias("n"))
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     placed = (tokens.join(F.broadcast(offsets), "task")
-              .select("key", "ids", (F.octet_length("ids") / 4).cast("bigint").alias("doc_tokens"),
+              .select("key", "ids", F.col("n").alias("doc_tokens"),
                       (F.col("before") + F.col("first")).alias("at"))
               .where("doc_tokens > 0"))
     # Cutting the ids before the rows are multiplied keeps a long document from being copied once per piece.
