@@ -2,9 +2,8 @@
 
 Exact percentiles use distributed selection rather than a single-task
 sort: an approximate quantile sketch brackets every target rank, one
-counting pass finds the exact rank of each bracket, and only the values
-inside a bracket (a bounded slice) reach the driver.  Brackets that are
-still too large are narrowed again with a sketch over the bracket alone.
+counting pass says how many values lie below each bracket, and a running
+count over range partitions of the values inside finds the exact ones.
 Percentiles interpolate linearly between order statistics at position
 ``p x (n - 1)``.
 """
@@ -13,10 +12,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chromaflow.functions.arrays import lit
+from chromaflow.sources.tables import materialise
 
 # Percentiles reported by the area summary.
 SUMMARY_PERCENTILES = [25, 50, 75, 90, 95, 99]
@@ -40,81 +40,50 @@ def _rank_targets(n: int, probs: list[float]) -> dict[float, tuple[int, int, flo
     return out
 
 
-def exact_order_statistics(df: DataFrame, column: str, ranks: list[int], n: int,
-                           max_slice: int = 50_000, accuracy: int = 10_000) -> dict[int, float]:
-    """Values at the given 0-based ranks of ``column`` (NULLs excluded), computed distributedly.
+def exact_order_statistics(df: DataFrame, column: str, ranks: list[int], n: int, accuracy: int = 10_000) -> dict[int, float]:
+    """Values at the given 0-based ranks of ``column`` (NULLs excluded), by the same route at any size.
 
-    Every round runs one sketch job, one counting job and, for brackets of
-    at most ``max_slice`` values, one collecting job; nothing larger than
-    ``max_slice`` values per rank reaches the driver.
+    A sketch brackets each rank and one aggregation counts what lies below and inside.  The distinct values inside
+    the brackets are spread over range partitions with their counts, so a running count within a partition, added to
+    the totals of those before it, finds the wanted ranks.  A rank that the sketch missed is looked for among all
+    values.  The driver sees one total per partition and one row per rank.
     """
-    c = column
-    # Bracket per rank: inclusive value range [lo, hi], rows below lo, rows inside.
-    brackets = {r: (None, None, 0, n) for r in ranks}
-    found: dict[int, float] = {}
-    while len(found) < len(set(ranks)):
-        open_ranks = sorted(r for r in set(ranks) if r not in found)
-        small = [r for r in open_ranks if brackets[r][3] <= max_slice]
-        if small:
-            conds = []
-            for r in small:
-                lo, hi, _, _ = brackets[r]
-                cond = "true"
-                if lo is not None:
-                    cond += f" AND {c} >= {lit(lo)}"
-                if hi is not None:
-                    cond += f" AND {c} <= {lit(hi)}"
-                conds.append(f"({cond})")
-            rows = df.filter(f"{c} IS NOT NULL AND ({' OR '.join(conds)})").select(c).collect()
-            vals = sorted(row[0] for row in rows)
-            for r in small:
-                lo, hi, below, _ = brackets[r]
-                inside = [v for v in vals if (lo is None or v >= lo) and (hi is None or v <= hi)]
-                found[r] = inside[r - below]
-            continue
-        # Narrow the large brackets with one sketch per distinct bracket (ranks that share
-        # a bracket, such as all ranks in the first round, share one sketch).
-        groups: dict[tuple, list[int]] = {}
-        for r in open_ranks:
-            groups.setdefault(brackets[r][:2], []).append(r)
-        sketches, fracs = [], {}
-        for gi, ((lo, hi), rs) in enumerate(groups.items()):
-            points = []
-            for r in rs:
-                _, _, below, cnt = brackets[r]
-                q = (r - below + 0.5) / cnt
-                delta = 2.0 / accuracy
-                fracs[r] = (max(0.0, q - delta), min(1.0, q + delta))
-                points += [lit(fracs[r][0]), lit(fracs[r][1])]
-            cond = " AND ".join([f"{c} IS NOT NULL"] + ([f"{c} >= {lit(lo)}"] if lo is not None else [])
-                                + ([f"{c} <= {lit(hi)}"] if hi is not None else []))
-            sketches.append(F.expr(f"percentile_approx(CASE WHEN {cond} THEN {c} END, "
-                                   f"array({', '.join(points)}), {accuracy})").alias(f"s{gi}"))
-        row = df.agg(*sketches).collect()[0]
-        proposal = {}
-        for gi, (_, rs) in enumerate(groups.items()):
-            for j, r in enumerate(rs):
-                proposal[r] = (row[f"s{gi}"][2 * j], row[f"s{gi}"][2 * j + 1])
-        counts = []
-        for i, r in enumerate(open_ranks):
-            lo, hi = proposal[r]
-            counts.append(F.expr(f"count_if({c} < {lit(lo)})").alias(f"b{i}"))
-            counts.append(F.expr(f"count_if({c} >= {lit(lo)} AND {c} <= {lit(hi)})").alias(f"n{i}"))
-        crow = df.agg(*counts).collect()[0]
-        for i, r in enumerate(open_ranks):
-            lo, hi = proposal[r]
-            below, cnt = crow[f"b{i}"], crow[f"n{i}"]
-            if not below <= r < below + cnt:
-                # The sketch missed the rank (outside its error bound): retry with a finer sketch.
-                accuracy *= 10
-                continue
-            if lo == hi:
-                found[r] = lo  # the whole bracket is one repeated value
-            elif cnt < brackets[r][3]:
-                brackets[r] = (lo, hi, below, cnt)
-            else:
-                accuracy *= 10
-    return found
+    ranks, slack = sorted(set(ranks)), 2.0 / accuracy
+    values = df.select(F.col(column).alias("v")).where("v IS NOT NULL")
+    points = ", ".join(lit(min(1.0, max(0.0, (r + 0.5) / n + d))) for r in ranks for d in (-slack, slack))
+    bounds = values.agg(F.expr(f"percentile_approx(v, array({points}), {accuracy})")).first()[0]
+    edges = list(zip(bounds[0::2], bounds[1::2]))
+    counted = values.agg(*(F.expr(f"count_if(v {test} {lit(v)})") for pair in edges for test, v in zip(("<", "<="), pair))).first()
+    brackets = [(lo, hi, below, upto) if below <= r < upto else (-math.inf, math.inf, 0, n)
+                for r, (lo, hi), below, upto in zip(ranks, edges, counted[0::2], counted[1::2])]
+    apart: list[tuple] = []
+    for lo, hi, below, upto in sorted(brackets):
+        if apart and lo <= apart[-1][1]:
+            first = apart.pop()
+            lo, hi, below, upto = first[0], max(first[1], hi), first[2], max(first[3], upto)
+        apart.append((lo, hi, below, upto))
+    inside = " OR ".join("true" if lo == -math.inf else f"v BETWEEN {lit(lo)} AND {lit(hi)}" for lo, hi, _, _ in apart)
+    placed = materialise(values.where(inside).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+                         .repartitionByRange(df.sparkSession.sparkContext.defaultParallelism, "v")
+                         .withColumn("part", F.spark_partition_id()), "order-statistics")
+    totals = sorted(tuple(r) for r in placed.groupBy("part").agg(F.sum("n")).collect())
+    wanted = {}  # rank -> (partition, rank within it)
+    for r in ranks:
+        at = 0
+        for _, _, below, upto in apart:
+            if below <= r < upto:
+                at += r - below
+                break
+            at += upto - below
+        for part, total in totals:
+            if at < total:
+                wanted[r] = part, at
+                break
+            at -= total
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    hit = " OR ".join(f"(part = {part} AND upto - n <= {at} AND {at} < upto)" for part, at in set(wanted.values()))
+    rows = placed.withColumn("upto", upto).where(hit).collect()
+    return {r: next(x.v for x in rows if x.part == part and x.upto - x.n <= at < x.upto) for r, (part, at) in wanted.items()}
 
 
 def exact_percentiles(df: DataFrame, column: str, probs: list[float], n: int, **kw) -> dict[float, float | None]:

@@ -42,7 +42,7 @@ def test_exact_percentiles_equal_numpy(spark):
     df = frame(spark, x, "v")
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99, 1.0]
     # A tiny slice forces the narrowing rounds that large tables need.
-    got = dist.exact_percentiles(df, "v", probs, len(x), max_slice=50, accuracy=100)
+    got = dist.exact_percentiles(df, "v", probs, len(x), accuracy=100)
     want = np.percentile(x, [p * 100 for p in probs])
     for p, w in zip(probs, want):
         assert got[p] == pytest.approx(w, rel=1e-12), p
@@ -50,10 +50,15 @@ def test_exact_percentiles_equal_numpy(spark):
 
 def test_exact_percentiles_of_repeated_value(spark):
     df = frame(spark, [7.0] * 500 + [1.0, 2.0], "v")
-    got = dist.exact_percentiles(df, "v", [0.5, 0.99], 502, max_slice=10, accuracy=100)
+    got = dist.exact_percentiles(df, "v", [0.5, 0.99], 502, accuracy=100)
     assert got == {0.5: 7.0, 0.99: 7.0}
 
 
+def test_percentile_at_the_border_of_two_heavily_repeated_values(spark):
+    df = spark.range(20_000).selectExpr("IF(id < 10000, 1.0D, 2.0D) AS v")
+    assert dist.exact_percentiles(df, "v", [0.5, 0.25], 20_000, accuracy=100) == {0.5: 1.5, 0.25: 1.0}
+
+
 def test_area_summary_matches_numpy(spark):
     x = np.exp(built_values(seed=2))
     row = dist.area_summary(spark, frame(spark, x, "v")).collect()[0]
