@@ -135,7 +135,7 @@ def test_resumed_run_equals_uninterrupted_run(spark, tmp_path):
     stopped.merged(stopped.features())  # the run stops after the merge step
     stopped.cutoff()
     resumed = pipeline.process(spark, folder, str(tmp_path / "resumed"), resume=True)
-    assert set(resumed.skipped) == {"features", "cutoff", "merged"}
+    assert set(resumed.skipped) == {"features", "cutoff", "merge_audit", "merged", "unknowns_after_merge"}
     assert resumed.done == ["scored", "processed"]
     fresh = pipeline.process(spark, folder, str(tmp_path / "fresh")).result
     got = resumed.result
