@@ -58,26 +58,33 @@ def unknown_features(current: DataFrame, samples: SampleSet, keyword: str = UNKN
                         f"CASE WHEN {S.vector_valid('_tok')} THEN {S.vector('_tok')} END AS vec"))
 
 
-def candidate_pairs(unknowns: DataFrame, rt1_tol: float = RT1_TOLERANCE, rt2_tol: float = RT2_TOLERANCE) -> DataFrame:
-    """id_a, id_b, ord_a, ord_b, base_mass for every pair inside the retention box."""
+def retention_pairs(left: DataFrame, right: DataFrame, rt1_tol: float = RT1_TOLERANCE,
+                    rt2_tol: float = RT2_TOLERANCE) -> DataFrame:
+    """id_a, id_b, ord_a, ord_b, base_mass of all rows of both sides that share a base mass and a retention box."""
     if rt1_tol <= 0 or rt2_tol <= 0:
         raise ValueError("retention-time tolerances must be positive")
     # Cells slightly wider than the tolerance keep every in-box pair within one neighbouring cell.
     w1, w2 = lit(rt1_tol * (1 + 1e-9)), lit(rt2_tol * (1 + 1e-9))
-    keyed = (unknowns.filter("base_mass IS NOT NULL")
-             .selectExpr("feature_id", "ord", "rt1", "rt2", "base_mass",
-                         f"CAST(floor(rt1 / {w1}) AS BIGINT) AS c1", f"CAST(floor(rt2 / {w2}) AS BIGINT) AS c2"))
-    a = keyed.selectExpr("feature_id AS id_a", "ord AS ord_a", "rt1 AS rt1_a", "rt2 AS rt2_a",
-                         "base_mass", "c1", "c2")
-    b = keyed.selectExpr("feature_id AS id_b", "ord AS ord_b", "rt1 AS rt1_b", "rt2 AS rt2_b", "base_mass",
-                         "inline(transform(sequence(0, 8), d -> named_struct("
-                         "'c1', c1 + CAST(d DIV 3 AS BIGINT) - 1, 'c2', c2 + CAST(d % 3 AS BIGINT) - 1)))")
-    return (a.join(b, ["base_mass", "c1", "c2"])
-            .filter(f"ord_a < ord_b AND rt1_b - rt1_a BETWEEN {lit(-rt1_tol)} AND {lit(rt1_tol)} "
+
+    def keyed(rows: DataFrame, side: str) -> DataFrame:
+        return (rows.filter("base_mass IS NOT NULL")
+                .selectExpr(f"feature_id AS id_{side}", f"ord AS ord_{side}", f"rt1 AS rt1_{side}", f"rt2 AS rt2_{side}", "base_mass",
+                            f"CAST(floor(rt1 / {w1}) AS BIGINT) AS c1", f"CAST(floor(rt2 / {w2}) AS BIGINT) AS c2"))
+
+    b = keyed(right, "b").selectExpr("id_b", "ord_b", "rt1_b", "rt2_b", "base_mass",
+                                     "inline(transform(sequence(0, 8), d -> named_struct("
+                                     "'c1', c1 + CAST(d DIV 3 AS BIGINT) - 1, 'c2', c2 + CAST(d % 3 AS BIGINT) - 1)))")
+    return (keyed(left, "a").join(b, ["base_mass", "c1", "c2"])
+            .filter(f"rt1_b - rt1_a BETWEEN {lit(-rt1_tol)} AND {lit(rt1_tol)} "
                     f"AND rt2_b - rt2_a BETWEEN {lit(-rt2_tol)} AND {lit(rt2_tol)}")
             .select("id_a", "id_b", "ord_a", "ord_b", "base_mass"))
 
 
+def candidate_pairs(unknowns: DataFrame, rt1_tol: float = RT1_TOLERANCE, rt2_tol: float = RT2_TOLERANCE) -> DataFrame:
+    """id_a, id_b, ord_a, ord_b, base_mass for every pair of unknowns inside the retention box."""
+    return retention_pairs(unknowns, unknowns, rt1_tol, rt2_tol).filter("ord_a < ord_b")
+
+
 def similarities(pairs: DataFrame, unknowns: DataFrame) -> DataFrame:
     """Pairs whose two spectra are comparable, with ``ndp`` and ``disco``."""
     va = unknowns.selectExpr("feature_id AS id_a", "valid AS valid_a", "vec AS vec_a")

@@ -29,6 +29,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chromaflow.functions.arrays import cells, count_where, lit
 from chromaflow.operators.blanks import proc_mean_expr
@@ -111,19 +112,29 @@ def _fmt1(x: str) -> str:
     return f"format_string('%.1f', bround({x}, 1))"
 
 
+def with_steps(inputs: DataFrame, n_real: int, rules: Rules) -> DataFrame:
+    """Adds the values of Steps 1 and 2 to rows with name, exempt, dn, n_valid and n_strong."""
+    unknown = _unknown(rules.unknown_label)
+    df_unknown = f"dn / {lit(n_real)} * 100" if n_real else "CAST(NULL AS DOUBLE)"
+    return inputs.selectExpr("*", *step1_exprs(n_real, rules), f"{unknown} AS is_unknown",
+                             f"CASE WHEN {unknown} THEN {df_unknown} END AS df_unknowns_pct")
+
+
+def decision_exprs(rules: Rules) -> list[str]:
+    """Final priority and ranking from the columns that ``with_steps`` adds."""
+    return ["CASE WHEN exempt THEN 2 ELSE priority_1 END AS priority",
+            "CASE WHEN exempt OR priority_1 = 2 THEN 2 "
+            f"WHEN is_unknown AND df_unknowns_pct >= {lit(rules.unknown_df)} THEN 1 ELSE 0 END AS ranking"]
+
+
 def priority_as_coded(current: DataFrame, samples: SampleSet, rules: Rules,
                       extra: tuple[str, ...] = ()) -> DataFrame:
     """Full priority table: step values, priority, ranking and reason.
 
     ``extra`` expressions over the sheet row are appended as columns.
     """
-    n_real = len(samples.real)
-    unknown = _unknown(rules.unknown_label)
-    df_unknown = f"dn / {lit(n_real)} * 100" if n_real else "CAST(NULL AS DOUBLE)"
     extra_names = [e.rsplit(" AS ", 1)[1] for e in extra]
-    base = step_inputs(current, samples, rules, extra).selectExpr(
-        "*", *step1_exprs(n_real, rules),
-        f"{unknown} AS is_unknown", f"CASE WHEN {unknown} THEN {df_unknown} END AS df_unknowns_pct")
+    base = with_steps(step_inputs(current, samples, rules, extra), len(samples.real), rules)
     u = lit(rules.unknown_df)
     step1_reason = (
         f"CASE WHEN coverage >= {lit(rules.min_coverage)} THEN "
@@ -146,9 +157,7 @@ def priority_as_coded(current: DataFrame, samples: SampleSet, rules: Rules,
         f"CASE WHEN NOT exempt AND is_unknown THEN CASE WHEN df_unknowns_pct < {u} THEN 0 ELSE 2 END END AS priority_2",
         "CASE WHEN NOT exempt THEN 0 END AS priority_3",
         "CAST(NULL AS INT) AS priority_4",
-        "CASE WHEN exempt THEN 2 ELSE priority_1 END AS priority",
-        f"CASE WHEN exempt OR priority_1 = 2 THEN 2 "
-        f"WHEN is_unknown AND df_unknowns_pct >= {u} THEN 1 ELSE 0 END AS ranking",
+        *decision_exprs(rules),
         f"CASE WHEN exempt THEN '{EXEMPT_REASON}' ELSE concat_ws('; ', {step1_reason}, {step2_reason}) END AS reason",
         *extra_names)
 
@@ -173,3 +182,42 @@ def prioritize_hierarchical(current: DataFrame, samples: SampleSet, rules: Rules
         "CASE WHEN exempt OR priority_1 = 2 THEN 2 WHEN rare_unknown THEN 0 "
         "WHEN rescue IS NOT NULL THEN 2 ELSE 1 END AS priority",
         "CASE WHEN NOT exempt AND priority_1 <> 2 AND NOT rare_unknown THEN rescue END AS rescue_country")
+
+
+def cutoff_sensitivity(current: DataFrame, samples: SampleSet, cutoffs: list[float]) -> DataFrame:
+    """Per cutoff: detections in real samples, detected features, and features by ranking.
+
+    Every feature's cells are compared with all cutoffs inside its own row; what is shuffled is one
+    partial count per cutoff and task.  A cutoff has its row even if the sheet is empty.
+    """
+    rules = Rules(min(cutoffs))
+    counts = ("transform(cutoffs, c -> named_struct('cutoff', c, 'dn', size(filter(_real, x -> x > c)), "
+              f"'n_strong', size(filter(_real, x -> x > c AND x / b >= {lit(rules.min_ratio)}))))")
+    per_cutoff = (current
+                  .selectExpr("name", *exemption_exprs(), f"{proc_mean_expr(samples)} AS b",
+                              f"filter({cells(samples.real)}, x -> x > {lit(min(cutoffs))}) AS _real",
+                              f"array({', '.join(map(lit, cutoffs))}) AS cutoffs")
+                  .selectExpr("name", "(by_keep OR by_cl OR by_hit) AS exempt", "b", f"inline({counts})")
+                  .selectExpr("*", "CASE WHEN b IS NOT NULL THEN dn ELSE 0 END AS n_valid"))
+    ranked = with_steps(per_cutoff, len(samples.real), rules).selectExpr("cutoff", "dn", *decision_exprs(rules))
+    measures = {"n_detections": "sum(dn)", "n_features": "count_if(dn > 0)", "n_keep": "count_if(ranking = 2)",
+                "n_borderline": "count_if(ranking = 1)", "n_discard": "count_if(ranking = 0)"}
+    found = ranked.groupBy("cutoff").agg(*[F.expr(e).alias(n) for n, e in measures.items()])
+    wanted = current.sparkSession.createDataFrame([(float(c),) for c in cutoffs], "cutoff DOUBLE")
+    return wanted.join(found, "cutoff", "left").na.fill(0, list(measures))
+
+
+def priority_changes(sheet: DataFrame, samples: SampleSet, rules: Rules) -> DataFrame:
+    """Features whose priority or ranking differs between their first and their latest export.
+
+    The rules are row-local, so every row of the sheet is judged where it is read; only its two
+    decisions are then compared per feature, by an aggregation with map-side partial results.
+    """
+    judged = priority_as_coded(sheet, samples, rules, extra=("exported_at AS exported_at",))
+    ends = judged.groupBy("feature_id").agg(
+        F.min("exported_at").alias("first_exported_at"), F.max("exported_at").alias("exported_at"),
+        F.min_by(F.struct("priority", "ranking"), "exported_at").alias("old"),
+        F.max_by(F.struct("priority", "ranking"), "exported_at").alias("new"))
+    return ends.filter("old <> new").selectExpr(
+        "feature_id", "first_exported_at", "exported_at", "old.priority AS old_priority", "new.priority AS new_priority",
+        "old.ranking AS old_ranking", "new.ranking AS new_ranking")
