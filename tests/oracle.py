@@ -10,7 +10,7 @@ import pandas as pd
 
 from chromaflow.plans import reference_sql
 
-TABLES = ["feature_sheet", "injections", "countries", "events", "embeddings"]
+TABLES = ["feature_sheet", "injections", "countries", "events", "campaign_areas", "campaign_injections"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
