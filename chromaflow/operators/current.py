@@ -47,13 +47,10 @@ def export_rows(batch: DataFrame, payload: list[str] = EXPORT_PAYLOAD) -> DataFr
         F.count(F.lit(1)).alias("n_rows"), *[F.first(c).alias(c) for c in payload])
 
 
-def merge_exports(existing: DataFrame | None, batch_exports: DataFrame) -> DataFrame:
-    """Union of two export tables; an export seen in both adds its row counts."""
-    if existing is None:
-        return batch_exports
-    payload = [c for c in batch_exports.columns if c not in ("feature_id", "exported_at", "n_rows")]
-    both = existing.unionByName(batch_exports)
-    return both.groupBy("feature_id", "exported_at").agg(
+def merge_exports(batches: DataFrame) -> DataFrame:
+    """One row per export from the exports of several batches; an export seen in several adds its row counts."""
+    payload = [c for c in batches.columns if c not in ("feature_id", "exported_at", "n_rows")]
+    return batches.groupBy("feature_id", "exported_at").agg(
         F.sum("n_rows").alias("n_rows"), *[F.first(c).alias(c) for c in payload])
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaflow.functions.arrays import cells, count_where
 from chromaflow.operators import current as cur
 from chromaflow.operators import profile, reshape, spectra
 from chromaflow.plans.common import load
-from chromaflow.sources.sheet import METADATA_COLUMNS, table_path
-from chromaflow.sources.tables import output_dir, write_table
+from chromaflow.sources.batches import BatchTable
+from chromaflow.sources.sheet import METADATA_COLUMNS, read_sheet, table_path
+from chromaflow.sources.tables import output_dir, table_version, write_table
 
 
 def ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict[str, DataFrame]:
@@ -39,20 +42,17 @@ def ingest_feature_sheet(spark: SparkSession, folder: str, out_dir: str | None =
                            "n_exports", "n_cells")
 
 
-def current_features(spark: SparkSession, folder: str, existing: str | None = None,
-                     out_dir: str | None = None) -> DataFrame:
-    """Upsert the sheet's exports into a current-feature table and write the merged table.
+def current_features(spark: SparkSession, folder: str, batch: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Upsert the sheet's exports into the current-feature table at ``out_dir`` and return the merged table.
 
-    ``existing`` is the folder of a previous export table to merge into;
-    the merged export table and the current-feature table are written to
-    ``out_dir``.
+    ``batch`` is the identity of this input, by default the sheet file's path, size and time of change.  A
+    batch that the table holds already changes nothing; batches may come in any order.
     """
-    out = output_dir(spark, "current_features", out_dir)
-    raw = load(spark, folder).tables.raw
-    batch = cur.export_rows(raw)
-    before = spark.read.parquet(existing) if existing else None
-    exports = write_table(cur.merge_exports(before, batch), f"{out}/exports")
-    return write_table(cur.current_from_exports(exports), f"{out}/current")
+    out, path = output_dir(spark, "current_features", out_dir), table_path(folder, "feature_sheet")
+    exports = BatchTable(spark, f"{out}/exports")
+    exports.add(cur.export_rows(read_sheet(spark, path, [])), batch or f"{path} {table_version(spark, path)}")
+    merged = cur.current_from_exports(cur.merge_exports(exports.read()))
+    return write_table(merged, f"{out}/current/{uuid.uuid4().hex}")
 
 
 def repeated_rows_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 ``source`` is a path or glob of Parquet files; by default the folder's
 ``feature_sheet`` table.  ``work_dir`` holds the stream checkpoint and the
-versioned state; rerunning with the same ``work_dir`` resumes where the
+exports of every batch; rerunning with the same ``work_dir`` resumes where the
 last run stopped.
 """
 
@@ -28,10 +28,10 @@ def stream_feature_exports(spark: SparkSession, folder: str, source: str | None
     work = output_dir(spark, "stream_feature_exports", work_dir)
     table = st.run_stream(spark, source or sheet_files(folder), sheet_schema(samples.ids), f"{work}/state",
                           f"{work}/checkpoint", st.export_counts, max_files_per_trigger)
-    latest = table.latest()
-    if latest is None:
+    exports = table.read()
+    if exports is None:
         return spark.createDataFrame([], "feature_id BIGINT, exported_at TIMESTAMP, n_rows BIGINT, n_exports BIGINT")
-    return st.feature_exports_view(table.read(latest))
+    return st.feature_exports_view(exports)
 
 
 def stream_detection_counts(spark: SparkSession, folder: str, source: str | None = None,
@@ -39,10 +39,11 @@ def stream_detection_counts(spark: SparkSession, folder: str, source: str | None
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Detection numbers of the latest export of every feature, kept up to date from the stream."""
     samples = load_tables(spark, folder).samples
-    work = output_dir(spark, "stream_detection_counts", work_dir)
+    # The kept counts belong to one cutoff; another one starts over from the first file.
+    work = output_dir(spark, "stream_detection_counts", work_dir) + f"/cutoff-{cutoff!r}"
     table = st.run_stream(spark, source or sheet_files(folder), sheet_schema(samples.ids), f"{work}/state",
                           f"{work}/checkpoint", st.detection_exports(samples, cutoff), max_files_per_trigger)
-    latest = table.latest()
-    if latest is None:
+    exports = table.read()
+    if exports is None:
         return spark.createDataFrame([], "feature_id BIGINT, exported_at TIMESTAMP, dn INT, dn_blanks INT")
-    return st.detection_view(table.read(latest))
+    return st.detection_view(exports)

@@ -2,16 +2,15 @@
 
 Exports arrive as Parquet files in any order and any batch split.  Each
 micro-batch is collapsed to one row per export (feature_id, exported_at)
-and upserted into a versioned table: version ``N`` is the table after
-batch ``N``, written from the latest earlier version plus the batch.
+and added to a table of batches; the current-feature view merges the
+batches when it is read.
 
 * A restart resumes from the stream checkpoint; a batch that ran but was
-  not committed is replayed with the same id and rewrites the same
-  version, so nothing is lost or counted twice.
-* Because state is kept per export, a late row (an export older than one
+  not committed is replayed with the same id and found to be there already,
+  so nothing is lost or counted twice.
+* A micro-batch writes its own rows only, however large the table has grown.
+* Because exports are kept apart, a late row (an export older than one
   already seen) adds to the counts but never replaces the latest export.
-
-The current-feature view is derived from the latest version.
 """
 
 from __future__ import annotations
@@ -22,72 +21,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chromaflow.operators.current import current_from_exports
+from chromaflow.operators.current import current_from_exports, merge_exports
 from chromaflow.operators.detection import detections
+from chromaflow.sources.batches import BatchTable
 from chromaflow.sources.sheet import SampleSet, normalise_missing
 
 
-class VersionedTable:
-    """Parquet versions ``<path>/v=<N>`` of one table; a version counts once its write completed."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def versions(self) -> list[int]:
-        root, fs = self._fs()
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest(self, before: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        return vs[-1] if vs else None
-
-    def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/v={version}")
-
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-
-
-def upsert_batch(table: VersionedTable, batch_exports: DataFrame, batch_id: int,
-                 merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-    """Write version ``batch_id`` = merge(latest earlier version, batch)."""
-    prev = table.latest(before=batch_id)
-    existing = table.read(prev) if prev is not None else None
-    table.write(merge(existing, batch_exports), batch_id)
-
-
-def merge_export_counts(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Export-grain merge: rows of one export add up; the payload of an export is the same in every copy."""
-    both = batch if existing is None else existing.unionByName(batch)
-    payload = [c for c in both.columns if c not in ("feature_id", "exported_at", "n_rows")]
-    return both.groupBy("feature_id", "exported_at").agg(
-        F.sum("n_rows").alias("n_rows"), *[F.first(c).alias(c) for c in payload])
-
-
 def run_stream(spark: SparkSession, source: str, schema: T.StructType, state_dir: str, checkpoint: str,
-               to_exports: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None = None) -> VersionedTable:
+               to_exports: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None = None) -> BatchTable:
     """Process every available file of ``source`` (a path or glob) and return the state table."""
-    table = VersionedTable(spark, state_dir)
+    table = BatchTable(spark, state_dir)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        upsert_batch(table, to_exports(df), batch_id, merge_export_counts)
+        table.add(to_exports(df), batch_id)
 
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint)
@@ -102,7 +52,7 @@ def export_counts(batch: DataFrame) -> DataFrame:
 
 def feature_exports_view(exports: DataFrame) -> DataFrame:
     """feature_id, latest exported_at, n_rows, n_exports."""
-    return exports.groupBy("feature_id").agg(
+    return merge_exports(exports).groupBy("feature_id").agg(
         F.max("exported_at").alias("exported_at"), F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_exports"))
 
@@ -121,5 +71,5 @@ def detection_exports(samples: SampleSet, cutoff: float) -> Callable[[DataFrame]
 
 def detection_view(exports: DataFrame) -> DataFrame:
     """Detection numbers of the latest export of every feature."""
-    return current_from_exports(exports, payload=["dn", "dn_blanks"]).select(
+    return current_from_exports(merge_exports(exports), payload=["dn", "dn_blanks"]).select(
         "feature_id", "exported_at", "dn", "dn_blanks")
