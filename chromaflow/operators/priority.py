@@ -139,13 +139,13 @@ def priority_as_coded(current: DataFrame, samples: SampleSet, rules: Rules,
     step1_reason = (
         f"CASE WHEN coverage >= {lit(rules.min_coverage)} THEN "
         f"  CASE WHEN share >= {lit(rules.min_share)} "
-        f"    THEN concat('Step 1: ', n_valid, ' valid; ', {_fmt1('share * 100')}, '% ≥5x → Priority 2') "
-        f"    ELSE concat('Step 1: ', n_valid, ' valid; only ', {_fmt1('share * 100')}, '% ≥5x → Priority 0') END "
-        f"ELSE concat('Step 1: ', n_valid, ' valid; coverage ', {_fmt1('coverage * 100')}, '% <10% → Priority 0') END")
+        f"    THEN concat('Step 1: ', n_valid, ' valid; ', {_fmt1('share * 100')}, '% ≥{rules.min_ratio:g}x → Priority 2') "
+        f"    ELSE concat('Step 1: ', n_valid, ' valid; only ', {_fmt1('share * 100')}, '% ≥{rules.min_ratio:g}x → Priority 0') END "
+        f"ELSE concat('Step 1: ', n_valid, ' valid; coverage ', {_fmt1('coverage * 100')}, '% <{rules.min_coverage * 100:g}% → Priority 0') END")
     step2_reason = (
         f"CASE WHEN is_unknown THEN CASE WHEN df_unknowns_pct < {u} "
-        f"  THEN concat('Step 2: Unknown with DF=', {_fmt1('df_unknowns_pct')}, '% < 2.5% (no override)') "
-        f"  ELSE concat('Step 2: Unknown with DF=', {_fmt1('df_unknowns_pct')}, '% ≥ 2.5%') END END")
+        f"  THEN concat('Step 2: Unknown with DF=', {_fmt1('df_unknowns_pct')}, '% < {rules.unknown_df:g}% (no override)') "
+        f"  ELSE concat('Step 2: Unknown with DF=', {_fmt1('df_unknowns_pct')}, '% ≥ {rules.unknown_df:g}%') END END")
     return base.selectExpr(
         "feature_id", "exempt", "dn",
         "CASE WHEN NOT exempt THEN n_valid END AS n_valid",
