@@ -6,12 +6,10 @@ bytes it has already ruled out are excluded.  The chance to escape is that
 of followers the trie does not hold, to which each one it holds gives half of one occurrence.  Every text ends with a byte that UTF-8 never uses, which also fills the contexts at its
 start.  The log probabilities of all bytes add up to the text's score.
 
-A byte string enters the trie if it makes up at least ``1 / TRIE_SHARE`` of all training bytes.  So the trie has at
-most ``TRIE_SHARE`` strings of each length whatever the size of the corpus, and can be handed to every task.  Shares,
-not counts, decide, so the model behaves alike at every size.
-
-Words have no such bound, so the baseline's counts go the other way: each block of texts asks for the counts of its
-distinct words, and the answers return to the block.
+Every string of training counts, however rare, so the trie grows with the corpus and no task holds all of it.  It is cut
+into parts by the last ``SHORT`` bytes of the context.  Each block of texts asks the parts for the scores of its distinct
+strings, and the answers return to the block.  Shorter contexts reach across the parts, but strings of up to ``SHORT``
+bytes are few in any text, so every part gets the counts of all of them.  The baseline's word counts go the same way.
 """
 
 from __future__ import annotations
@@ -24,14 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chromaflow.llm.shingles import lower_ascii, text_runs, word_hashes
+from chromaflow.llm.shingles import lower_ascii, mix, text_runs, word_hashes
 from chromaflow.session import new_work_dir
 
 ORDER = 5
-TRIE_SHARE = 1 << 22
+SHORT = 3
 END = 0xFF
-# Distinct strings a task holds before passing their counts on, text of a block, and training text per part of the word table.
-FLUSH = 2_000_000
+# Strings that are gathered before equal ones are merged, text of a block, and text per part of the tables of strings and words.
+MERGE = 4_000_000
 BLOCK_BYTES = 32 << 20
 PART_BYTES = 64 << 20
 END_WORD = np.uint64(0x5851F42D4C957F2D)
@@ -53,33 +51,29 @@ def byte_strings(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.
     return strings[real], offsets + np.arange(n + 1)
 
 
-def count_strings(df: DataFrame, text: str) -> DataFrame:
-    """``(string, n)`` over all texts of ``df``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and the sum of each one's counts."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(place, counts, len(distinct)).astype(np.int64)
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            every, place = np.unique(np.concatenate(strings), return_inverse=True)
-            return every, np.bincount(place, np.concatenate(counts), len(every)).astype(np.int64)
 
-        def passed_on(every: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(every.view(np.int64)), pa.array(n)], ["string", "n"])
+class Tally:
+    """Sums the counts of equal keys that come piece by piece."""
 
-        for batch in batches:
-            for _, _, offsets, data in text_runs(batch.column("text")):
-                found, n = np.unique(byte_strings(offsets, data)[0], return_counts=True)
-                strings.append(found)
-                counts.append(n)
-                if sum(map(len, strings)) > 2 * FLUSH:
-                    every, n = merged()
-                    if len(every) > FLUSH:
-                        yield passed_on(every, n)
-                        every, n = every[:0], n[:0]
-                    strings, counts = [every], [n]
-        yield passed_on(*merged())
-
-    counted = df.select(df[text].alias("text")).mapInArrow(run, "string bigint, n bigint")
-    return counted.groupBy("string").agg(F.sum("n").alias("n"))
+    def __init__(self) -> None:
+        self.keys, self.counts, self.held, self.limit = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0, MERGE
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.keys.append(keys)
+        self.counts.append(counts)
+        self.held += len(keys)
+        if self.held > self.limit:
+            self.limit = MERGE + 2 * len(self.merged()[0])
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = summed(np.concatenate(self.keys), np.concatenate(self.counts))
+        self.keys, self.counts, self.held = [keys], [counts], len(keys)
+        return keys, counts
 
 
 class Places:
@@ -154,70 +148,86 @@ class ContextTrie:
         out[left] -= np.log10(max(1, 256 - len(self.strings[0].keys)))
         return out
 
-    def scores(self, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text of a run."""
-        strings, begins = byte_strings(offsets, data)
-        return np.add.reduceat(self.log10(strings), begins[:-1])
 
+def build_trie(strings: np.ndarray, counts: np.ndarray, short: np.ndarray, short_counts: np.ndarray) -> ContextTrie:
+    """The trie of the given strings of ``ORDER + 1`` bytes, with all strings of up to ``SHORT`` bytes from ``short``."""
+    known = []
+    for k in range(ORDER + 1):
+        of, n = (short, short_counts) if k < SHORT else (strings, counts)
+        known.append(summed(of & np.uint64((1 << 8 * (k + 1)) - 1), n))
+    before = [summed(s >> np.uint64(8), n) for s, n in known]
+    return ContextTrie([s for s, _ in known], [n for _, n in known], [s for s, _ in before], [n for _, n in before])
 
-def train(df: DataFrame, text: str = "text") -> tuple[ContextTrie, int]:
-    """The trie of all texts of ``df`` and the number of their bytes, ends included."""
-    spark, path = df.sparkSession, new_work_dir(df.sparkSession, "ppm-strings")
-    count_strings(df, text).write.parquet(path)
-    whole = spark.read.parquet(path)
-    total = whole.agg(F.sum("n")).first()[0] or 0
-    tail = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("string").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("string")) for k in range(ORDER + 1))))
-    tails = whole.select("n", tail.alias("tail")).select("n", "tail.k", "tail.string")
-
-    def frequent(by: DataFrame) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        known = by.groupBy("k", "string").agg(F.sum("n").alias("n")).where(F.col("n") * TRIE_SHARE >= total).toArrow().sort_by("string")
-        k, string, n = (known[c].to_numpy() for c in ("k", "string", "n"))
-        return [string[k == i].astype(np.uint64) for i in range(ORDER + 1)], [n[k == i] for i in range(ORDER + 1)]
 
-    return ContextTrie(*frequent(tails), *frequent(tails.withColumn("string", F.shiftright("string", 8)))), total
+def string_parts(strings: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the trie that holds each string's contexts of at least ``SHORT`` bytes."""
+    context = (strings >> np.uint64(8)) & np.uint64((1 << 8 * SHORT) - 1)
+    return (mix(context) % np.uint64(parts)).astype(np.int64)
 
 
-def read_blocks(df: DataFrame, trie: ContextTrie, parts: int, key_type: str) -> DataFrame:
-    """Blocks of texts, each as one row of scores and word numbers (part -1), and one row for each part of its distinct words.
+def read_blocks(df: DataFrame, parts: int, key_type: str) -> DataFrame:
+    """Blocks of texts, each as one row of texts (part -1) and one row for each part of its distinct words and strings.
 
-    Input columns are ``key, text, learn``.  Word numbers count the block's distinct words in the order of their hashes.
+    Input columns are ``key, text, learn``.  Rows of words have parts from 0, rows of strings from ``parts``; ``counts``
+    says how often each occurs in texts to learn from.  Strings are given by their differences.  Part -2 has the block's
+    learnt strings of ``SHORT`` bytes.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("keys", pa.list_(key_arrow)), ("scores", pa.list_(pa.float64())),
-                            ("n_tokens", pa.list_(pa.int64())), ("words", pa.binary()), ("counts", pa.binary())])
-        keys, scores, sizes, words, learn, held = [], [], [], [], [], 0
+        schema = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("keys", pa.list_(key_arrow)), ("sizes", pa.list_(pa.int64())),
+                            ("asked", pa.binary()), ("counts", pa.binary())])
+        keys, sizes, texts, words, strings, held = [], [], [], Tally(), Tally(), 0
         block = TaskContext.get().partitionId() << 32
 
         def passed_on() -> pa.RecordBatch:
-            n_tokens, tokens = np.concatenate(sizes), np.concatenate(words)
-            distinct, number = np.unique(tokens, return_inverse=True)
-            learned = np.bincount(number, np.repeat(np.concatenate(learn), n_tokens), len(distinct)).astype(np.uint32)
+            rows = [{"block": block, "part": -1, "keys": pa.concat_arrays(keys).to_pylist(), "sizes": np.concatenate(sizes),
+                     "asked": pa.compress(np.concatenate(texts).tobytes(), "zstd", asbytes=True)}]
+            distinct, n = words.merged()
             bounds = np.searchsorted(distinct, part_bounds(parts))
-            rows = [{"block": block, "part": -1, "keys": pa.concat_arrays(keys).to_pylist(), "scores": np.concatenate(scores), "n_tokens": n_tokens,
-                     "words": number.astype(np.uint32).tobytes()}]
-            rows += [{"block": block, "part": p, "words": distinct[a:b].tobytes(), "counts": learned[a:b].tobytes()}
+            rows += [{"block": block, "part": p, "asked": distinct[a:b].tobytes(), "counts": n[a:b].astype(np.uint32).tobytes()}
+                     for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
+            distinct, n = strings.merged()
+            short, short_n = summed(distinct[n > 0] & np.uint64((1 << 8 * SHORT) - 1), n[n > 0])
+            rows.append({"block": block, "part": -2, "asked": short.tobytes(), "counts": short_n.astype(np.uint32).tobytes()})
+            part = string_parts(distinct, parts)
+            order = np.argsort(part, kind="stable")
+            distinct, n, bounds = distinct[order], n[order].astype(np.uint32), np.searchsorted(part[order], np.arange(parts + 1))
+            rows += [{"block": block, "part": parts + p, "asked": np.diff(distinct[a:b], prepend=np.uint64(0)).tobytes(), "counts": n[a:b].tobytes()}
                      for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
             return pa.RecordBatch.from_pylist(rows, schema)
 
         for batch in batches:
-            texts, flags = batch.column("text"), batch.column("learn").to_numpy(zero_copy_only=False)
-            for first, last, offsets, data in text_runs(texts):
-                found, n = word_hashes(offsets, data)
-                ends = np.cumsum(n)
+            flags = batch.column("learn").to_numpy(zero_copy_only=False)
+            for first, last, offsets, data in text_runs(batch.column("text")):
+                learn = flags[first:last]
+                for tally, (found, n) in ((words, text_words(offsets, data)), (strings, text_strings(offsets, data))):
+                    learnt = np.repeat(learn, n)
+                    tally.add(*np.unique(found[learnt], return_counts=True))
+                    others = np.unique(found[~learnt])
+                    tally.add(others, np.zeros(len(others), np.int64))
                 keys.append(batch.column("key").slice(first, last - first))
-                scores.append(trie.scores(offsets, data))
-                words.append(np.insert(found, ends, END_WORD))
-                sizes.append(n + 1)
-                learn.append(flags[first:last])
+                sizes.append(np.diff(offsets))
+                texts.append(data)
                 held += len(data)
                 if held >= BLOCK_BYTES:
                     yield passed_on()
-                    keys, scores, sizes, words, learn, held, block = [], [], [], [], [], 0, block + 1
+                    keys, sizes, texts, words, strings, held, block = [], [], [], Tally(), Tally(), 0, block + 1
         if keys:
             yield passed_on()
 
     key_arrow = pa.int64() if key_type == "bigint" else pa.int32() if key_type == "int" else pa.string()
-    return df.mapInArrow(run, f"block bigint, part int, keys array<{key_type}>, scores array<double>, n_tokens array<bigint>, words binary, counts binary")
+    return df.mapInArrow(run, f"block bigint, part int, keys array<{key_type}>, sizes array<bigint>, asked binary, counts binary")
+
+
+def text_words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of a run of texts, each text's followed by an end, and their number in each text."""
+    found, n = word_hashes(offsets, data)
+    return np.insert(found, np.cumsum(n), END_WORD), n + 1
+
+
+def text_strings(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte strings of a run of texts and their number in each text."""
+    strings, begins = byte_strings(offsets, data)
+    return strings, np.diff(begins)
 
 
 def part_bounds(parts: int) -> np.ndarray:
@@ -231,7 +241,7 @@ def word_counts(asked: DataFrame) -> DataFrame:
     ``tokens`` and ``kinds`` are all training tokens and distinct ones of the part, given in one row of it.
     """
     def answer(table: pa.Table) -> pa.Table:
-        words = [np.frombuffer(w, dtype=np.uint64) for w in table["words"].to_pylist()]
+        words = [np.frombuffer(w, dtype=np.uint64) for w in table["asked"].to_pylist()]
         learned = np.concatenate([np.frombuffer(c, dtype=np.uint32) for c in table["counts"].to_pylist()])
         distinct, place = np.unique(np.concatenate(words), return_inverse=True)
         total = np.bincount(place, learned, len(distinct))
@@ -243,6 +253,36 @@ def word_counts(asked: DataFrame) -> DataFrame:
     return asked.groupBy("part").applyInArrow(answer, "block bigint, part int, counts binary, tokens bigint, kinds bigint")
 
 
+def short_strings(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All learnt strings of ``SHORT`` bytes and how often they occur."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
+        for batch in batches:
+            for strings, n in zip(batch.column("asked").to_pylist(), batch.column("counts").to_pylist()):
+                tally.add(np.frombuffer(strings, np.uint64), np.frombuffer(n, np.uint32))
+        strings, n = tally.merged()
+        yield pa.record_batch([pa.array(strings.view(np.int64)), pa.array(n)], ["string", "n"])
+
+    found = (blocks.where("part = -2").select("asked", "counts").mapInArrow(add_up, "string bigint, n bigint")
+             .groupBy("string").agg(F.sum("n").alias("n")).toArrow())
+    return found["string"].to_numpy().astype(np.uint64), found["n"].to_numpy()
+
+
+def string_scores(asked: DataFrame, short: np.ndarray, short_counts: np.ndarray) -> DataFrame:
+    """``(block, part, answers)``: for each row of ``asked`` the log10 probability of each string's last byte, in their order."""
+    def answer(table: pa.Table) -> pa.Table:
+        tally = Tally()
+        rows = [np.frombuffer(s, np.uint64) for s in table["asked"].to_pylist()]
+        for row, n in zip(rows, table["counts"].to_pylist()):
+            tally.add(np.cumsum(row, dtype=np.uint64), np.frombuffer(n, np.uint32))
+        strings, n = tally.merged()
+        scores, places = build_trie(strings[n > 0], n[n > 0], short, short_counts).log10(strings), Places(strings)
+        return pa.table({"block": table["block"], "part": table["part"],
+                         "answers": pa.array([scores[places.find(np.cumsum(row, dtype=np.uint64))].tobytes() for row in rows], pa.binary())})
+
+    return asked.groupBy("part").applyInArrow(answer, "block bigint, part int, answers binary")
+
+
 def score_texts(df: DataFrame, learn: str = "true", key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``df``.
 
@@ -253,26 +293,37 @@ def score_texts(df: DataFrame, learn: str = "true", key: str = "doc_id", text: s
     """
     spark, path = df.sparkSession, new_work_dir(df.sparkSession, "ppm")
     rows = df.select(df[key].alias("key"), df[text].alias("text"), F.coalesce(F.expr(learn), F.lit(False)).alias("learn"))
-    trie, total = train(rows.where("learn"))
     key_type = rows.schema["key"].dataType.simpleString()
-    read_blocks(rows, trie, 1 + total // PART_BYTES, key_type).write.option("compression", "zstd").parquet(f"{path}/blocks")
+    parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    read_blocks(rows, parts, key_type).write.option("compression", "zstd").parquet(f"{path}/blocks")
     blocks = spark.read.parquet(f"{path}/blocks")
-    word_counts(blocks.where("part >= 0").select("block", "part", "words", "counts")).write.option("compression", "zstd").parquet(f"{path}/counts")
+    asked = blocks.select("block", "part", "asked", "counts")
+    word_counts(asked.where(f"part >= 0 and part < {parts}")).write.option("compression", "zstd").parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
     tokens, kinds = counts.agg(F.sum("tokens"), F.sum("kinds")).first()
     scale = (tokens or 0) + 0.5 * ((kinds or 0) + 1)
+    answers = counts.select("block", "part", F.col("counts").alias("answers")).union(string_scores(asked.where(f"part >= {parts}"), *short_strings(blocks)))
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        known = np.frombuffer(b"".join(answers.sort_by("part")["counts"].to_pylist()), dtype="<u8")
-        number = np.frombuffer(block["words"][0].as_py(), dtype=np.uint32)
-        n_tokens = block["n_tokens"].combine_chunks().flatten().to_numpy()
-        begins = np.concatenate(([0], np.cumsum(n_tokens)[:-1]))
-        return pa.table({"key": block["keys"].combine_chunks().flatten(), "n_tokens": n_tokens,
-                         "n_known": np.add.reduceat((known > 0).astype(np.int64)[number], begins),
-                         "base_score": np.add.reduceat(np.log10((known + 0.5) / scale)[number], begins),
-                         "score": block["scores"].combine_chunks().flatten()})
-
-    found = (blocks.where("part = -1").select("block", "keys", "scores", "n_tokens", "words").groupBy("block")
-             .cogroup(counts.select("block", "part", "counts").groupBy("block"))
+        answers = answers.sort_by("part")
+        of_words = answers["part"].to_numpy() < parts
+        known, scores = (np.frombuffer(b"".join(answers["answers"].filter(pa.array(which)).to_pylist()), dtype=kind)
+                         for which, kind in ((of_words, "<u8"), (~of_words, "<f8")))
+        sizes = block["sizes"].combine_chunks().flatten().to_numpy()
+        offsets = np.concatenate(([0], np.cumsum(sizes)))
+        data = pa.decompress(block["asked"][0].as_py(), int(offsets[-1]), "zstd")
+        texts = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), data)
+        words, strings = (np.unique(np.concatenate([np.unique(split(*run)[0]) for _, _, *run in text_runs(texts)])) for split in (text_words, text_strings))
+        by_part = np.empty(len(strings))
+        by_part[np.argsort(string_parts(strings, parts), kind="stable")] = scores
+        word_places, string_places, base, found = Places(words), Places(strings), np.log10((known + 0.5) / scale), []
+        for _, _, *run in text_runs(texts):
+            (w, n_tokens), (s, n_bytes) = text_words(*run), text_strings(*run)
+            number, begins = word_places.find(w), np.cumsum(n_tokens) - n_tokens
+            found.append((n_tokens, np.add.reduceat((known > 0).astype(np.int64)[number], begins), np.add.reduceat(base[number], begins),
+                          np.add.reduceat(by_part[string_places.find(s)], np.cumsum(n_bytes) - n_bytes)))
+        return pa.table([block["keys"].combine_chunks().flatten(), *map(np.concatenate, zip(*found))], ["key", "n_tokens", "n_known", "base_score", "score"])
+
+    found = (blocks.where("part = -1").select("block", "keys", "sizes", "asked").groupBy("block").cogroup(answers.groupBy("block"))
              .applyInArrow(add_up, f"key {key_type}, n_tokens bigint, n_known bigint, base_score double, score double"))
     return found.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(tokens or 0).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -129,8 +129,18 @@ def test_unigram_baseline_equals_a_plain_count_and_the_model_beats_it_on_its_own
     assert ppm.score_texts(nothing).count() == 0
 
 
-def test_byte_probabilities_add_up_to_one(spark):
-    trie, _ = ppm.train(spark.createDataFrame([("the cat sat on the mat",), ("the hat",), (None,)], "text string"))
+def test_rare_strings_count_in_a_large_corpus(spark):
+    # made-up texts: 9 MB of one letter, and one text whose contexts occur nowhere else
+    docs = spark.createDataFrame([(1, "a" * 9_000_000), (2, "bcdefghijklm")], "doc_id bigint, text string")
+    score = {r["doc_id"]: r["score"] for r in ppm.score_texts(docs).collect()}[2]
+    # both texts start after the same filling; each of the other 12 bytes, the end included, follows once in its context
+    assert abs(score - math.log10(0.5 / 2) - 12 * math.log10(0.5)) < 1e-9
+
+
+def test_byte_probabilities_add_up_to_one():
+    offsets, data = np.array([0, 22, 29, 29]), np.frombuffer(b"the cat sat on the matthe hat", np.uint8)
+    known = np.unique(ppm.byte_strings(offsets, data)[0], return_counts=True)
+    trie = ppm.build_trie(*known, *known)
     for context in (b"\xff" * 5, b"t the", b"zzzzz", b"he ca"):
         strings = np.uint64(int.from_bytes(context, "big") << 8) | np.arange(256, dtype=np.uint64)
         assert abs((10 ** trie.log10(strings)).sum() - 1) < 1e-9
