@@ -117,6 +117,16 @@ def test_recurring_lines_go_but_for_their_first(spark, documents, nothing):
     assert line_templates.drop_recurring_lines(nothing).count() == 0
 
 
+def kept_lines(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [r["text"] for r in line_templates.drop_recurring_lines(docs).orderBy("doc_id").collect()]
+
+
+def test_rows_of_figures_recur_only_if_equal(spark):
+    rows = ["1 2 3 4 5", "90 81 7 6 12", "| 4 | 5 | 6 |", "| 7 | 8 | 9 |", "1 2 3 4 5"]
+    assert kept_lines(spark, *rows) == [*rows[:4], ""]
+
+
 def test_unigram_baseline_equals_a_plain_count_and_the_model_beats_it_on_its_own_texts(documents, rows, nothing):
     words = [(k, [*WORD.findall(lower(t)), None]) for k, t in rows]
     seen = Counter(w for k, ws in words if k % 5 for w in ws)
