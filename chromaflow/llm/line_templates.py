@@ -2,9 +2,10 @@
 
 Every line goes down a tree of fixed depth: first by its number of tokens, then by its leading tokens.  Tokens
 that hold a digit or an ``@`` (dates, versions, amounts, addresses) count as variable fields on the way, if at least
-half of the line's tokens are words beside them.  Rows of figures have no such words and match only equal rows.  Lines
-that reach the same leaf are compared part by part with the leaf's most common content; those that agree in
-almost all parts are the same template with other fields filled in, the others stand for themselves.
+half of the line's tokens are words beside them.  Rows of figures have no such words and match only equal rows, as do
+lines of very few tokens.  Other lines that reach the same leaf are compared part by part with the leaf's most common
+content; those that agree in almost all parts are the same template with other fields filled in, the others stand for
+themselves.
 
 A template found in more than one document is boilerplate: its first occurrence stays, by document key and line
 number, and all others are dropped.  Only hashes of lines are shuffled, and every grouping is a partial
@@ -24,7 +25,7 @@ PARTS = 8
 
 
 def parse_lines(df: DataFrame, depth: int, min_tokens: int, key: str, text: str) -> DataFrame:
-    """``(key, line, leaf, form, parts)`` of every line with at least ``min_tokens`` tokens.
+    """``(key, line, leaf, form, parts)`` of every line that is not blank.
 
     ``leaf`` is the line's place in the tree, ``form`` stands for all its tokens, ``parts`` for the tokens of each
     of ``PARTS`` equal stretches; lines of fewer than two tokens a part have no parts, nor have lines with too few words.
@@ -39,8 +40,8 @@ def parse_lines(df: DataFrame, depth: int, min_tokens: int, key: str, text: str)
     return (df.select(df[key].alias("key"), F.posexplode(F.split(df[text], "\n")).alias("line", "body"))
             .select("key", "line", F.col("body").rlike(FIELD).alias("fields"), F.filter(F.split("body", r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("tokens"))
             .select("key", "line", "fields", "tokens", F.size("tokens").alias("n"))
-            .where(n >= min_tokens)
-            .select("key", "line", "fields", "tokens", "n", (2 * F.size(F.filter(tokens, lambda w: w.rlike(CONSTANT))) >= n).alias("worded"))
+            .where(n > 0)
+            .select("key", "line", "fields", "tokens", "n", ((n >= min_tokens) & (2 * F.size(F.filter(tokens, lambda w: w.rlike(CONSTANT))) >= n)).alias("worded"))
             .select("key", "line", "n", "worded", F.when(F.col("fields") & worded, masked).otherwise(tokens).alias("tokens"))
             .select("key", "line", F.xxhash64(n, F.slice(tokens, 1, depth)).alias("leaf"), F.xxhash64(tokens).alias("form"),
                     F.when(worded & (n >= 2 * PARTS), F.array(*map(part, range(PARTS)))).alias("parts")))
@@ -63,11 +64,11 @@ def drop_recurring_lines(df: DataFrame, depth: int = 4, min_tokens: int = 5, dif
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row of ``df`` with recurring lines removed from ``text``, and ``dropped_lines``, their number.
 
-    Lines of fewer than ``min_tokens`` tokens always stay. Lines are one template if they have the same number of
-    tokens, the same first ``depth`` tokens, and differ from the leaf's common content in at most ``differing`` of
-    eight parts. Repetition inside one document is left alone. ``key`` tells documents apart: rows that repeat a key
-    are one document and rows with a NULL key are left as they are. A NULL text stays NULL; a text whose lines all
-    recur becomes empty. Other columns are kept.
+    Lines of fewer than ``min_tokens`` tokens recur only if they are equal. Others are one template if they have the
+    same number of tokens, the same first ``depth`` tokens, and differ from the leaf's common content in at most
+    ``differing`` of eight parts. Repetition inside one document is left alone. ``key`` tells documents apart: rows
+    that repeat a key are one document and rows with a NULL key are left as they are. A NULL text stays NULL; a text
+    whose lines all recur becomes empty. Other columns are kept.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, "line-templates")

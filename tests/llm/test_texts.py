@@ -112,7 +112,7 @@ def test_recurring_lines_go_but_for_their_first(spark, documents, nothing):
                                   (3, boiler.format("3")), (4, None), (5, "short\nshort"), (6, "short")], "doc_id bigint, text string")
     found = {r["doc_id"]: (r["text"], r["dropped_lines"]) for r in line_templates.drop_recurring_lines(docs).collect()}
     assert found == {1: ("alpha one two three four\n" + boiler.format("1.0"), 0), 2: ("beta one two three five", 1), 3: ("", 1), 4: (None, 0),
-                     5: ("short\nshort", 0), 6: ("short", 0)}
+                     5: ("short\nshort", 0), 6: ("", 1)}
     assert line_templates.drop_recurring_lines(documents).count() == documents.count()
     assert line_templates.drop_recurring_lines(nothing).count() == 0
 
@@ -127,6 +127,10 @@ def test_rows_of_figures_recur_only_if_equal(spark):
     assert kept_lines(spark, *rows) == [*rows[:4], ""]
 
 
+def test_short_lines_recur_if_equal(spark):
+    assert kept_lines(spark, "All rights reserved.", "Page 1\n\nAll rights reserved.", "Page 2\n\nHome") == ["All rights reserved.", "Page 1\n", "Page 2\n\nHome"]
+
+
 def test_unigram_baseline_equals_a_plain_count_and_the_model_beats_it_on_its_own_texts(documents, rows, nothing):
     words = [(k, [*WORD.findall(lower(t)), None]) for k, t in rows]
     seen = Counter(w for k, ws in words if k % 5 for w in ws)
