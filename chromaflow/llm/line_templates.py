@@ -28,10 +28,12 @@ def parse_lines(df: DataFrame, depth: int, min_tokens: int, key: str, text: str)
     """``(key, line, leaf, form, parts)`` of every line that is not blank.
 
     ``leaf`` is the line's place in the tree, ``form`` stands for all its tokens, ``parts`` for the tokens of each
-    of ``PARTS`` equal stretches; lines of fewer than two tokens a part have no parts, nor have lines with too few words.
+    of ``PARTS`` equal stretches, or for each token after the first ``depth`` if a stretch would hold fewer than two.
+    Lines with too few tokens or words have no parts.
     """
     n, tokens, worded = F.col("n"), F.col("tokens"), F.col("worded")
     masked = F.transform(tokens, lambda w: F.when(w.rlike(FIELD), "<*>").otherwise(w))
+    single = F.transform(F.slice(tokens, depth + 1, 2 * PARTS), lambda w: F.hash(w))
 
     def part(k: int) -> Column:
         first, end = F.floor(n * k / PARTS).cast("int"), F.floor(n * (k + 1) / PARTS).cast("int")
@@ -44,7 +46,7 @@ def parse_lines(df: DataFrame, depth: int, min_tokens: int, key: str, text: str)
             .select("key", "line", "fields", "tokens", "n", ((n >= min_tokens) & (2 * F.size(F.filter(tokens, lambda w: w.rlike(CONSTANT))) >= n)).alias("worded"))
             .select("key", "line", "n", "worded", F.when(F.col("fields") & worded, masked).otherwise(tokens).alias("tokens"))
             .select("key", "line", F.xxhash64(n, F.slice(tokens, 1, depth)).alias("leaf"), F.xxhash64(tokens).alias("form"),
-                    F.when(worded & (n >= 2 * PARTS), F.array(*map(part, range(PARTS)))).alias("parts")))
+                    F.when(worded, F.when(n >= 2 * PARTS, F.array(*map(part, range(PARTS)))).otherwise(single)).alias("parts")))
 
 
 def templates(lines: DataFrame, differing: int) -> DataFrame:
@@ -57,7 +59,7 @@ def templates(lines: DataFrame, differing: int) -> DataFrame:
               .groupBy("leaf", "k").agg(F.max_by("part", F.struct("n", "part")).alias("part"))
               .groupBy("leaf").agg(F.transform(F.sort_array(F.collect_list(F.struct("k", "part"))), lambda x: x["part"]).alias("common")))
     agreeing = F.size(F.filter(F.zip_with("parts", "common", lambda a, b: a == b), lambda same: same))
-    return forms.join(common, "leaf").where(agreeing >= PARTS - differing).select("form", F.col("leaf").alias("template"))
+    return forms.join(common, "leaf").where(agreeing >= F.size("parts") - differing).select("form", F.col("leaf").alias("template"))
 
 
 def drop_recurring_lines(df: DataFrame, depth: int = 4, min_tokens: int = 5, differing: int = 1,
@@ -66,9 +68,10 @@ def drop_recurring_lines(df: DataFrame, depth: int = 4, min_tokens: int = 5, dif
 
     Lines of fewer than ``min_tokens`` tokens recur only if they are equal. Others are one template if they have the
     same number of tokens, the same first ``depth`` tokens, and differ from the leaf's common content in at most
-    ``differing`` of eight parts. Repetition inside one document is left alone. ``key`` tells documents apart: rows
-    that repeat a key are one document and rows with a NULL key are left as they are. A NULL text stays NULL; a text
-    whose lines all recur becomes empty. Other columns are kept.
+    ``differing`` of eight parts, or of the single tokens if there are fewer than 16. Repetition inside one document
+    is left alone. ``key`` tells documents apart: rows that repeat a key are one document and rows with a NULL key
+    are left as they are. A NULL text stays NULL; a text whose lines all recur becomes empty. Other columns are
+    kept.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, "line-templates")

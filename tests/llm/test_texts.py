@@ -131,6 +131,11 @@ def test_short_lines_recur_if_equal(spark):
     assert kept_lines(spark, "All rights reserved.", "Page 1\n\nAll rights reserved.", "Page 2\n\nHome") == ["All rights reserved.", "Page 1\n", "Page 2\n\nHome"]
 
 
+def test_one_word_may_vary_in_lines_of_medium_length(spark):
+    first = "Posted by our editor Alice in News"
+    assert kept_lines(spark, first, "Posted by our editor Bob in News", "Posted by our editor Bob on Sport today") == [first, "", "Posted by our editor Bob on Sport today"]
+
+
 def test_unigram_baseline_equals_a_plain_count_and_the_model_beats_it_on_its_own_texts(documents, rows, nothing):
     words = [(k, [*WORD.findall(lower(t)), None]) for k, t in rows]
     seen = Counter(w for k, ws in words if k % 5 for w in ws)
