@@ -11,16 +11,17 @@ Sets that share a signature are compared by parity bitmaps: the number of differ
 of differing shingles, so a pair with too many is no match.  The few pairs that remain are checked on their full
 sets.  This runs twice.  First every set is checked against one partner only, which already joins most groups;
 then all remaining pairs between different groups are, so no link between groups is missed, while a group of
-thousands of near copies is never expanded into all of its pairs.
+thousands of near copies is never expanded into all of its pairs.  Where very many sets share a signature, the first
+time compares them with one block of them, and the second time the sets outside the largest group with all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chromaflow.llm.components import components
@@ -32,8 +33,10 @@ BAND_RATIO = 1.5
 FLUSH = 1_000_000
 SIGNATURES_PER_PART = 1_500_000
 ROWS_PER_PART = 250_000
-# Sets that share one signature are compared in pairs of blocks of this size.
+# Sets that share one signature are compared in pairs of blocks of about this size.
 BLOCK = 1024
+# What a cell is for: both comparisons, only the first one, or the list of all sets that share a signature.
+BOTH, FIRST, LIST = range(3)
 HUB_PARTS = 4
 # Up to so many document keys (a few MB) are broadcast to find their texts; more are joined by a shuffle.
 BROADCAST_KEYS = 500_000
@@ -95,8 +98,9 @@ def describe_sets(df: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def shared_signatures(df: DataFrame, text: str, percent: int, parts: int) -> DataFrame:
-    """``(cell, hub, node)``: the sets that share a signature, at most two blocks of them to a cell.
+    """``(cell, hub, node, use)``: the sets that share a signature, at most two blocks of them to a cell.
 
+    More sets than that are given as cells of the first block with each other one, and as a list under the signature.
     ``hub`` is the same for most cells of a group of near copies, so cells with much the same sets can be kept together.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,24 +137,48 @@ def shared_signatures(df: DataFrame, text: str, percent: int, parts: int) -> Dat
         pairs = pairs[np.concatenate(([True], (pairs[1:] != pairs[:-1]).any(1)))]  # copies of one set from several tasks
         starts = np.flatnonzero(np.concatenate(([True], pairs[1:, 0] != pairs[:-1, 0])))
         lengths = np.diff(np.append(starts, len(pairs)))
-        cells, nodes = [], []
         small = np.repeat((lengths > 1) & (lengths <= 2 * BLOCK), lengths)
-        cells.append(pairs[small, 0])
-        nodes.append(pairs[small, 1])
+        cells, nodes, uses = [pairs[small, 0]], [pairs[small, 1]], [np.full(small.sum(), BOTH)]
         for start, length in zip(starts[lengths > 2 * BLOCK], lengths[lengths > 2 * BLOCK]):
-            blocks = np.array_split(pairs[start:start + length, 1], -(-length // BLOCK))
-            for i, first in enumerate(blocks):
-                for j in range(i + 1, len(blocks)):
-                    both = np.concatenate([first, blocks[j]])
-                    cells.append(np.repeat(mix(pairs[start:start + 1, 0] + np.uint64((i << 32) + j)), len(both)))
-                    nodes.append(both)
-        cells, nodes = np.concatenate(cells), np.concatenate(nodes)
+            sign, sets = pairs[start:start + 1, 0], pairs[start:start + length, 1]
+            first, *others = np.array_split(sets, -(-length // BLOCK))
+            for j, other in enumerate(others):
+                cells.append(np.repeat(mix(sign + np.uint64(j)), len(first) + len(other)))
+                nodes += [first, other]
+            uses.append(np.full(len(first) * len(others) + length - len(first), FIRST))
+            cells.append(np.repeat(sign, length))
+            nodes.append(sets)
+            uses.append(np.full(length, LIST))
+        cells, nodes, uses = np.concatenate(cells), np.concatenate(nodes), np.concatenate(uses)
         starts = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1]))) if len(cells) else np.zeros(0, dtype=int)
         hubs = np.repeat(nodes[starts], np.diff(np.append(starts, len(cells))))  # nodes of a cell are in order
-        return pa.table({"cell": cells.view(np.int64), "hub": hubs.view(np.int64), "node": nodes.view(np.int64)})
+        hubs = np.where(uses == BOTH, hubs, cells)  # large cells are spread one by one
+        return pa.table({"cell": cells.view(np.int64), "hub": hubs.view(np.int64), "node": nodes.view(np.int64), "use": uses.astype(np.int32)})
 
     packed = df.select(df[text].alias("text")).mapInArrow(sign, "part int, pairs binary")
-    return packed.groupBy("part").applyInArrow(meet, "cell bigint, hub bigint, node bigint")
+    return packed.groupBy("part").applyInArrow(meet, "cell bigint, hub bigint, node bigint, use int")
+
+
+def cells_between_groups(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(cell, hub, node)``: cells in which all listed sets that share a signature but not a group meet.
+
+    Of each signature's sets, those outside its largest group meet all others, block by block.
+    """
+    listed = shared.where(F.col("use") == LIST).select(F.col("cell").alias("sign"), "node").join(sets.select("node", "grp"), "node")
+    sizes = (listed.groupBy("sign", "grp").agg(F.count("*").alias("n"))
+             .groupBy("sign").agg(F.max_by("grp", F.struct("n", "grp")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n"))
+             .where("n > most").select("sign", "main", F.ceil(F.col("most") / BLOCK).alias("inner"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("outer")))
+    is_main = F.col("grp") == F.col("main")
+    own = F.pmod(F.xxhash64("node"), F.when(is_main, F.col("inner")).otherwise(F.col("outer")))
+
+    def met(blocks: str, cell: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1), cell)
+
+    with_main = met("inner", lambda x: F.xxhash64("sign", F.lit(0), "own", x))
+    with_outer = met("outer", lambda x: F.xxhash64("sign", F.lit(1), F.least("own", x), F.greatest("own", x)))
+    cells = F.when(is_main, met("outer", lambda x: F.xxhash64("sign", F.lit(0), x, "own"))).otherwise(F.concat(with_main, with_outer))
+    return (listed.join(F.broadcast(sizes), "sign").withColumn("own", own).select("node", F.explode(cells).alias("cell"))
+            .select("cell", F.col("cell").alias("hub"), "node"))
 
 
 def close_pairs(cell: np.ndarray, at: np.ndarray, n: np.ndarray, group: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
@@ -260,11 +288,13 @@ def similar_groups(df: DataFrame, percent: int = 80, key: str = "doc_id", text:
     total = sets.agg(F.sum("n")).first()[0] or 0
     shared = written("shared", shared_signatures(df.where(df[key].isNotNull()), text, percent, 1 + total // (2 * SIGNATURES_PER_PART)))
     parts = 1 + shared.count() // ROWS_PER_PART
-    near = written("near", verified(written("near-candidates", candidate_links(shared, sets.withColumn("grp", F.col("node")), parts, percent, True)),
+    near = written("near", verified(written("near-candidates", candidate_links(shared.where(F.col("use") != LIST), sets.withColumn("grp", F.col("node")), parts, percent, True)),
                                     df, sets, percent, key, text))
     groups = components(near, "a", "b")
     grouped = sets.join(groups, "node", "left").select("node", "first", "n", "bits", F.coalesce("component", "node").alias("grp"))
-    between = written("between-candidates", candidate_links(shared, grouped, parts, percent, False))
+    large = written("between-cells", cells_between_groups(shared, grouped))
+    rest = shared.where(F.col("use") == BOTH).select("cell", "hub", "node").union(large)
+    between = written("between-candidates", candidate_links(rest, grouped, parts + large.count() // ROWS_PER_PART, percent, False))
     links = near.union(verified(between, df, sets, percent, key, text))
     final = sets.select("node", "first").join(components(links, "a", "b"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = final.join(final.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("node", "component_id")

@@ -56,7 +56,9 @@ def test_packed_pieces_restore_every_document(documents, ids, nothing):
     assert packing.pack(nothing, bpe.default_tokenizer()).count() == 0
 
 
-def test_groups_equal_those_of_all_pairs(documents, rows, nothing):
+@pytest.mark.parametrize("block", [ngram_join.BLOCK, 1])
+def test_groups_equal_those_of_all_pairs(documents, rows, nothing, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     sets, holders = [], {}
     for k, t in rows:
         w = WORD.findall(lower(t))
@@ -77,6 +79,14 @@ def test_groups_equal_those_of_all_pairs(documents, rows, nothing):
     assert ngram_join.similar_groups(nothing).count() == 0
 
 
+def test_sets_that_share_a_signature_give_rows_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 4)
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(f"{text} end{i}",) for i in range(200)], "text string")
+    shared = ngram_join.shared_signatures(docs, "text", 80, 1)
+    assert shared.groupBy("node").count().agg(F.sum("count")).first()[0] < 200 * 4 * len(ngram_join.signatures(np.arange(57, dtype=np.uint64), 80))
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(3, text), (1, text + " more"), (2, "something else"), (2, "something else"), (None, text)], "doc_id bigint, text string")
