@@ -1,6 +1,7 @@
 """The operators applied to the tables of a folder: every function takes ``(spark, folder)``.
 
-Tables are Parquet files named ``documents``, ``labels``, ``pages``, ``conversations`` and ``embeddings``.
+Tables are Parquet files named ``documents``, ``labels``, ``pages``, ``conversations``, ``embeddings`` and
+``benchmark``.
 Results carry digests (CRC-32, SHA-256) in place of long token or text columns, so that two runs can be compared.
 """
 
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chromaflow.llm import bpe, chat, line_templates, ngram_join, packing, ppm, quality, toxicity, url_rules, vector_search
+from chromaflow.llm import (bpe, chat, lexical_search, line_templates, ngram_join, packing, ppm, quality, sharding, toxicity, url_rules, vector_search,
+                            whitening)
 from chromaflow.llm.url_rules import UrlRule
 
 #: Hosts and paths decided by hand.
@@ -100,3 +102,22 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     scores = ppm.score_texts(docs, "crc32(cast(cast(doc_id as string) as binary)) % 5 != 1")
     return scores.select("doc_id", (fold(F.col("doc_id")) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt to eight shards of nearly equal bytes; copies of a text share a shard unless a cut falls among them."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
+                                                    F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64("text").alias("copies"))
+    shards = sharding.assign_shards(docs, 8, key="copies", size="size")
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with the words of each benchmark item."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the four directions of largest variance, at unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
