@@ -110,3 +110,17 @@ def vector(tokens: str) -> str:
     dedup = ("transform(filter(s, (e, k) -> k = 0 OR e.mz <> s[k - 1].mz), "
              "e -> named_struct('mz', e.mz, 'intensity', e.intensity))")
     return let(tokens, "t", let(f"array_sort({entries})", "s", dedup))
+
+
+# Spectra are summed up by the norms of so many m/z classes (m/z modulo this number).  More classes tell more pairs
+# apart, but from about 32 on the product of two profiles is too long an expression for the JVM to compile.
+PROFILE_CLASSES = 24
+
+
+def profile(vec: str) -> str:
+    """Euclidean norm of the vector's intensities in each m/z class, as ARRAY<DOUBLE>; NULL for a NULL vector.
+
+    The inner product of two profiles is never below that of the two vectors.
+    """
+    squares = (f"aggregate(filter({vec}, e -> pmod(e.mz, {PROFILE_CLASSES}) = k), CAST(0 AS DOUBLE), (a, e) -> a + e.intensity * e.intensity)")
+    return f"CASE WHEN {vec} IS NOT NULL THEN transform(sequence(0, {PROFILE_CLASSES - 1}), k -> sqrt({squares})) END"

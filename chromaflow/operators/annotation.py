@@ -27,9 +27,9 @@ def annotate_unknowns(current: DataFrame, keyword: str = merge.UNKNOWN_KEYWORD,
     """
     columns = ("ord", "rt1", "rt2", "name", "cas", f"{S.base_peak(S.peaks(row_source()))}.mz AS base_mass", f"{is_unknown(keyword)} AS unknown")
     features = materialise(feature_vectors(current.filter(f"cas IS NOT NULL OR {is_unknown(keyword)}"), columns)
-                           .filter("valid AND n_tokens > 0"), "annotation")
+                           .filter("valid AND n_tokens > 0").selectExpr("*", f"{S.profile('vec')} AS profile"), "annotation")
     unknowns, library = features.filter("unknown"), features.filter("NOT unknown")
-    scored = (merge.similarities(merge.retention_pairs(unknowns, library), features)
+    scored = (merge.similarities(merge.retention_pairs(unknowns, library, matching=("ndp", min_score - 1e-6)), features)
               .selectExpr("id_a AS feature_id", "id_b AS match_id", "ord_b", "round(ndp, 6) AS score").filter(F.col("score") >= min_score))
     order = Window.partitionBy("feature_id").orderBy(F.desc("score"), "ord_b")
     best = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SUGGESTIONS)

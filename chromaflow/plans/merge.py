@@ -7,7 +7,7 @@ later steps start from stored results instead of recomputing the joins.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +19,26 @@ from chromaflow.plans.common import load
 from chromaflow.sources.sheet import SampleSet
 from chromaflow.sources.tables import materialise, output_dir, write_table
 
+#: Settings compared before one is chosen: rt1 tolerance, whether base masses must be equal, and least similarity.
+COMPARED_SETTINGS = [
+    (merge.RT1_TOLERANCE, True, merge.MIN_SIMILARITY),
+    (merge.RT1_TOLERANCE, False, merge.MIN_SIMILARITY),
+    ((5.0, 10.0), True, merge.MIN_SIMILARITY),
+    ((5.0, 10.0), False, merge.MIN_SIMILARITY),
+    (merge.RT1_TOLERANCE, True, 0.9),
+]
+
 
 class MergeRun:
     """One merge over current features (wide, missing values normalised) and their samples."""
 
     def __init__(self, spark: SparkSession, current: DataFrame, samples: SampleSet,
-                 keyword: str = merge.UNKNOWN_KEYWORD, rt1_tol: float = merge.RT1_TOLERANCE,
-                 rt2_tol: float = merge.RT2_TOLERANCE, threshold: float = merge.MIN_SIMILARITY,
-                 measure: str = "ndp"):
+                 keyword: str = merge.UNKNOWN_KEYWORD, rt1_tol: merge.Tolerance = merge.RT1_TOLERANCE,
+                 rt2_tol: merge.Tolerance = merge.RT2_TOLERANCE, threshold: float = merge.MIN_SIMILARITY,
+                 measure: str = "ndp", same_base_mass: bool = True):
         self.spark = spark
         self.current, self.samples = current, samples
-        self.keyword, self.rt1_tol, self.rt2_tol = keyword, rt1_tol, rt2_tol
+        self.keyword, self.box = keyword, (rt1_tol, rt2_tol, same_base_mass)
         self.threshold, self.measure = threshold, measure
 
     @cached_property
@@ -38,7 +47,7 @@ class MergeRun:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return merge.candidate_pairs(self.unknowns, self.rt1_tol, self.rt2_tol)
+        return merge.candidate_pairs(self.unknowns, *self.box)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -46,7 +55,8 @@ class MergeRun:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return materialise(merge.match_edges(self.scored, self.measure, self.threshold), "merge-edges")
+        pairs = merge.candidate_pairs(self.unknowns, *self.box, matching=(self.measure, self.threshold))
+        return materialise(merge.match_edges(merge.similarities(pairs, self.unknowns), self.measure, self.threshold), "merge-edges")
 
     @cached_property
     def _grouped(self) -> tuple[DataFrame, DataFrame]:
@@ -140,6 +150,26 @@ def merge_summary(spark: SparkSession, folder: str) -> DataFrame:
                                        "n_groups BIGINT, n_absorbed BIGINT, n_unmerged BIGINT")
 
 
+def merge_sensitivity(spark: SparkSession, folder: str,
+                      settings: list[tuple[merge.Tolerance, bool, float]] = COMPARED_SETTINGS) -> DataFrame:
+    """Candidate pairs, matches, groups and absorbed rows of the merge under each of several settings, numbered from 1.
+
+    All settings share one table of unknowns, and their match graphs are grouped together, round by round.
+    """
+    unknowns = _run(spark, folder).unknowns
+    counts, edges = [], []
+    for number, (rt1_tol, same_base_mass, threshold) in enumerate(settings, 1):
+        box = (rt1_tol, merge.RT2_TOLERANCE, same_base_mass)
+        counts.append(merge.candidate_pairs(unknowns, *box).agg(F.lit(number).alias("setting"), F.count("*").alias("n_candidates")))
+        pairs = merge.candidate_pairs(unknowns, *box, matching=("ndp", threshold))
+        edges.append(merge.match_edges(merge.similarities(pairs, unknowns), "ndp", threshold).withColumn("setting", F.lit(number)))
+    edges = materialise(reduce(DataFrame.unionByName, edges), "compared-edges")
+    groups = merge.greedy_groups(edges, within=("setting",)).groupBy("setting").agg(
+        F.count_if("is_seed").alias("n_groups"), F.count_if(~F.col("is_seed")).alias("n_absorbed"))
+    return (reduce(DataFrame.unionByName, counts).join(edges.groupBy("setting").agg(F.count("*").alias("n_edges")), "setting", "left")
+            .join(groups, "setting", "left").select("setting", "n_candidates", "n_edges", "n_groups", "n_absorbed").fillna(0))
+
+
 def merge_unknowns(run: MergeRun) -> DataFrame:
     """Current rows after merging: absorbed members dropped, mains carry group sums.
 

@@ -77,22 +77,37 @@ def test_greedy_rounds_equal_sequential_walk(spark):
     assert all(is_seed == (fid == seed) for fid, (seed, is_seed) in got.items())
 
 
+def test_graphs_kept_apart_are_grouped_each_for_itself_and_rounds_shrink(spark, tmp_path):
+    rng, rows, want = random.Random(8), [], {}
+    for run in (1, 2, 3):
+        order, ord_of, edges = random_graph(rng, 0, 30, 0.1 * run)
+        rows += [(run, a, b, ord_of[a], ord_of[b]) for a, b in edges]
+        want |= {(run, k): v for k, v in sequential_groups(order, edges).items()}
+    edges = spark.createDataFrame(rows, "run INT, id_a BIGINT, id_b BIGINT, ord_a BIGINT, ord_b BIGINT")
+    assert {(r.run, r.feature_id): r.seed_id for r in merge.greedy_groups(edges, f"{tmp_path}", ("run",)).collect()} == want
+    left = [spark.read.parquet(str(p)).count() for p in sorted(tmp_path.glob("edges_*"), key=lambda p: int(p.name[6:]))]
+    assert left[0] == len(rows) and left[-1] == 0 and all(a > b for a, b in zip(left, left[1:]))
+
+
 def test_greedy_rounds_with_no_edges(spark):
     edges_df = spark.createDataFrame([], "id_a BIGINT, id_b BIGINT, ord_a BIGINT, ord_b BIGINT")
     assert merge.greedy_groups(edges_df).count() == 0
 
 
-def brute_pairs(rows, tol1, tol2):
+def brute_pairs(rows, tol1, tol2, same_base_mass=True):
+    (below1, above1), (below2, above2) = (t if isinstance(t, tuple) else (t, t) for t in (tol1, tol2))
     out = set()
     for a in rows:
         for b in rows:
-            if a[1] < b[1] and a[4] is not None and b[4] is not None and a[4] == b[4] \
-                    and abs(b[2] - a[2]) <= tol1 and abs(b[3] - a[3]) <= tol2:
+            if a[1] < b[1] and (not same_base_mass or a[4] is not None and a[4] == b[4]) \
+                    and -below1 <= b[2] - a[2] <= above1 and -below2 <= b[3] - a[3] <= above2:
                 out.add((a[0], b[0]))
     return out
 
 
-def test_candidate_pairs_equal_all_pairs_loop(spark):
+@pytest.mark.parametrize("crowded", [merge.CROWDED, 10])
+def test_candidate_pairs_equal_all_pairs_loop(spark, monkeypatch, crowded):
+    monkeypatch.setattr(merge, "CROWDED", crowded)
     rng = random.Random(3)
     rows = []
     fid = 0
@@ -111,6 +126,8 @@ def test_candidate_pairs_equal_all_pairs_loop(spark):
     assert got == brute_pairs(rows, 10.0, 0.5)
     got_wide = {(r.id_a, r.id_b) for r in merge.candidate_pairs(df, 25.0, 2.0).collect()}
     assert got_wide == brute_pairs(rows, 25.0, 2.0)
+    for box in (((5.0, 10.0), 0.5, True), ((5.0, 10.0), (0.0, 0.3), False), (10.0, 0.5, False)):
+        assert {(r.id_a, r.id_b) for r in merge.candidate_pairs(df, *box).collect()} == brute_pairs(rows, *box), box
 
 
 def test_candidate_pairs_reject_non_positive_tolerance(spark):
@@ -135,6 +152,25 @@ def test_similarity_of_hand_worked_spectra(spark):
     assert got[4, 5][0] == pytest.approx(1.0) and got[4, 5][1] is None
 
 
+@pytest.mark.parametrize("measure", ["ndp", "disco"])
+@pytest.mark.parametrize("threshold", [0.0, 0.5, 0.7, 0.95])
+def test_profiles_drop_only_pairs_that_cannot_match(spark, measure, threshold):
+    rng = random.Random(21)
+    spectra = [" ".join(f"{m}:{rng.choice([-3, 0, 1, 5, 20, rng.random() * 100])}" for m in rng.sample(range(40, 60), rng.randint(1, 12))) for _ in range(120)]
+    spectra += ["", "50.5:3", "41:2", "41:2 42:2", "41:4"]
+    rows = [(i, i, 50.0, 1.0, 73.0, s) for i, s in enumerate(spectra)]
+    unknowns = (spark.createDataFrame(rows, "feature_id BIGINT, ord BIGINT, rt1 DOUBLE, rt2 DOUBLE, base_mass DOUBLE, spectrum STRING")
+                .selectExpr("*", f"{S.vector_tokens('spectrum')} AS tok").selectExpr("*", f"{S.vector_valid('tok')} AS valid")
+                .selectExpr("*", f"CASE WHEN valid THEN {S.vector('tok')} END AS vec").selectExpr("*", f"{S.profile('vec')} AS profile")).persist()
+
+    def matches(pairs):
+        return {(r.id_a, r.id_b) for r in merge.match_edges(merge.similarities(pairs, unknowns), measure, threshold).collect()}
+
+    few = merge.candidate_pairs(unknowns, matching=(measure, threshold))
+    assert matches(few) == matches(merge.candidate_pairs(unknowns))
+    assert threshold < 0.7 or few.count() < len(spectra) ** 2 / 4
+
+
 def test_match_edges_drop_null_and_nan_scores(spark):
     rows = [(1, 2, 1, 2, 73.0, 0.7, None), (1, 3, 1, 3, 73.0, float("nan"), 0.9),
             (2, 3, 2, 3, 73.0, 0.6999999, 0.1), (3, 4, 3, 4, 73.0, None, 1.0)]
@@ -180,3 +216,13 @@ def test_merge_groups_are_independent_of_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] and results[0]
+
+
+def test_settings_of_the_merge_are_compared(spark, small):
+    from chromaflow.plans import merge as merge_jobs
+
+    found = {r.setting: tuple(r)[1:] for r in merge_jobs.merge_sensitivity(spark, small).collect()}
+    summary = merge_jobs.merge_summary(spark, small).first()
+    assert found[1] == (summary.n_candidates, summary.n_edges, summary.n_groups, summary.n_absorbed)
+    assert all(found[2][k] >= found[1][k] >= found[3][k] and found[2][k] >= found[4][k] >= found[3][k] for k in (0, 1))
+    assert found[5][0] == found[1][0] and found[5][1] <= found[1][1]
