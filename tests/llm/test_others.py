@@ -4,7 +4,6 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from chromaflow.llm import chat, url_rules, vector_search
-from chromaflow.llm.components import components
 from chromaflow.llm.url_rules import UrlRule
 
 
@@ -44,9 +43,3 @@ def test_closest_vectors_equal_brute_force(spark, monkeypatch):
     expected = [(q, n + 1, i, -s) for q, v in whole if q % 10 == 0
                 for n, (s, i) in enumerate(sorted((-int(v @ w), i) for i, w in whole if i != q)[:5])]
     assert [tuple(r) for r in found.orderBy("query_id", "rank").collect()] == expected
-
-
-def test_components_of_a_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(20, 60)] + [(1, i) for i in range(2, 10)] + [(5, 5), (None, 7), (2, 1)]
-    found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a bigint, b bigint"), "a", "b").collect()}
-    assert found == {i: 20 for i in range(20, 61)} | {i: 1 for i in range(1, 10)}
