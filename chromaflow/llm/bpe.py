@@ -35,8 +35,8 @@ WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE
 # A space after white space: only then can a split at spaces differ from a split into words.
 SPACE_RUNS = [c + " " for c in WHITE]
 SPACE_AFTER_WORD = regex.compile(rf"(?<=[^{WHITE}])(?= )", regex.V1)
-# Entries a worker keeps per table; this bounds memory, not what is encoded.
-CACHE_ENTRIES = 250_000
+# Entries a worker keeps per table, and the longest key kept; both bound memory, not what is encoded.
+CACHE_ENTRIES, LONGEST_KEPT = 250_000, 64
 
 
 def byte_letters() -> list[str]:
@@ -47,13 +47,15 @@ def byte_letters() -> list[str]:
 
 
 class _Kept(dict):
-    """Results by key, made on first use.  When full, only those used again since the last time stay."""
+    """Results by key, made on first use; those of long keys are not kept.  When full, only those used again since the last time stay."""
 
     def __init__(self, make, entries: int = CACHE_ENTRIES):
         super().__init__()
         self.make, self.entries, self.older = make, entries, {}
 
     def __missing__(self, key):
+        if len(key) > LONGEST_KEPT:
+            return self.make(key)
         if len(self) >= self.entries:
             self.older = dict(self)
             self.clear()

@@ -3,13 +3,15 @@
 Every line goes down a tree of fixed depth: first by its number of tokens, then by its leading tokens.  Tokens
 that hold a digit or an ``@`` (dates, versions, amounts, addresses) count as variable fields on the way, if at least
 half of the line's tokens are words beside them.  Rows of figures have no such words and match only equal rows, as do
-lines of very few tokens.  Other lines that reach the same leaf are compared part by part with the leaf's most common
-content; those that agree in almost all parts are the same template with other fields filled in, the others stand for
-themselves.
+short lines: too many ordinary sentences differ in a word.
 
-A template found in more than one document is boilerplate: its first occurrence stays, by document key and line
-number, and all others are dropped.  Only hashes of lines are shuffled, and every grouping is a partial
-aggregation, so a line that fills a third of all documents does not gather in one task.
+Within a leaf, lines that agree everywhere but in one place are a template with a variable field there, if many
+documents fill it differently.  A leaf can hold any number of templates, and each line can fit several.
+
+A line is boilerplate if an earlier document, by key, holds the same line or one of the same template: the first
+occurrence stays and all others are dropped.  Only hashes of lines are shuffled.  Groupings are partial aggregations,
+and the few lines that make up a noticeable share of the corpus are looked up from a small table, so a line that fills a
+third of all documents does not gather in one task.
 """
 
 from __future__ import annotations
@@ -22,10 +24,12 @@ from chromaflow.session import new_work_dir
 FIELD = "[0-9@]"
 CONSTANT = r"^[^0-9@]*\p{L}[^0-9@]*$"
 PARTS = 8
+# A template with at least one in so many of all lines is frequent; there are at most so many of them.
+FREQUENT = 1000
 
 
 def parse_lines(df: DataFrame, depth: int, min_tokens: int, key: str, text: str) -> DataFrame:
-    """``(key, line, leaf, form, parts)`` of every line that is not blank.
+    """``(key, line, chars, leaf, form, parts)`` of every line that is not blank.
 
     ``leaf`` is the line's place in the tree, ``form`` stands for all its tokens, ``parts`` for the tokens of each
     of ``PARTS`` equal stretches, or for each token after the first ``depth`` if a stretch would hold fewer than two.
@@ -40,51 +44,72 @@ def parse_lines(df: DataFrame, depth: int, min_tokens: int, key: str, text: str)
         return F.hash(F.slice(tokens, first + 1, end - first))
 
     return (df.select(df[key].alias("key"), F.posexplode(F.split(df[text], "\n")).alias("line", "body"))
-            .select("key", "line", F.col("body").rlike(FIELD).alias("fields"), F.filter(F.split("body", r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("tokens"))
-            .select("key", "line", "fields", "tokens", F.size("tokens").alias("n"))
+            .select("key", "line", F.length("body").alias("chars"), F.col("body").rlike(FIELD).alias("fields"),
+                    F.filter(F.split("body", r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("tokens"))
+            .select("key", "line", "chars", "fields", "tokens", F.size("tokens").alias("n"))
             .where(n > 0)
-            .select("key", "line", "fields", "tokens", "n", ((n >= min_tokens) & (2 * F.size(F.filter(tokens, lambda w: w.rlike(CONSTANT))) >= n)).alias("worded"))
-            .select("key", "line", "n", "worded", F.when(F.col("fields") & worded, masked).otherwise(tokens).alias("tokens"))
-            .select("key", "line", F.xxhash64(n, F.slice(tokens, 1, depth)).alias("leaf"), F.xxhash64(tokens).alias("form"),
+            .select("key", "line", "chars", "fields", "tokens", "n",
+                    ((n >= min_tokens) & (2 * F.size(F.filter(tokens, lambda w: w.rlike(CONSTANT))) >= n)).alias("worded"))
+            .select("key", "line", "chars", "n", "worded", F.when(F.col("fields") & worded, masked).otherwise(tokens).alias("tokens"))
+            .select("key", "line", "chars", F.xxhash64(n, F.slice(tokens, 1, depth)).alias("leaf"), F.xxhash64(tokens).alias("form"),
                     F.when(worded, F.when(n >= 2 * PARTS, F.array(*map(part, range(PARTS)))).otherwise(single)).alias("parts")))
 
 
-def templates(lines: DataFrame, differing: int) -> DataFrame:
-    """``(form, template)`` for the forms that share a template with another form of their leaf."""
-    forms = lines.where("parts is not null").groupBy("leaf", "form").agg(F.first("parts").alias("parts"), F.count("*").alias("n"))
-    crowded = forms.groupBy("leaf").agg(F.count("*").alias("forms")).where("forms > 1").select("leaf")
-    forms = forms.join(crowded, "leaf")
-    common = (forms.select("leaf", "n", F.posexplode("parts").alias("k", "part"))
-              .groupBy("leaf", "k", "part").agg(F.sum("n").alias("n"))
-              .groupBy("leaf", "k").agg(F.max_by("part", F.struct("n", "part")).alias("part"))
-              .groupBy("leaf").agg(F.transform(F.sort_array(F.collect_list(F.struct("k", "part"))), lambda x: x["part"]).alias("common")))
-    agreeing = F.size(F.filter(F.zip_with("parts", "common", lambda a, b: a == b), lambda same: same))
-    return forms.join(common, "leaf").where(agreeing >= F.size("parts") - differing).select("form", F.col("leaf").alias("template"))
-
-
-def drop_recurring_lines(df: DataFrame, depth: int = 4, min_tokens: int = 5, differing: int = 1,
+def templates(lines: DataFrame, fillings: int) -> DataFrame:
+    """``(form, template)``: the templates with a variable field that each form fits, if at least ``fillings`` documents fill it differently."""
+    forms = lines.where("parts is not null").groupBy("leaf", "form").agg(F.first("parts").alias("parts"), F.min("key").alias("key"))
+    crowded = forms.groupBy("leaf").agg(F.count("*").alias("forms")).where(F.col("forms") >= fillings).select("leaf")
+    # without one part, the others and its place stand for the template
+    others = F.transform("parts", lambda _, k: F.xxhash64("leaf", k, F.slice("parts", 1, k), F.slice("parts", k + 2, 2 * PARTS)))
+    fitting = forms.join(crowded, "leaf").select("form", "key", F.explode(others).alias("template"))
+    filled = fitting.select("template", "key").distinct().groupBy("template").count().where(F.col("count") >= fillings)
+    return fitting.join(filled.select("template"), "template").select("form", "template")
+
+
+def recurring_lines(lines: DataFrame, fillings: int) -> DataFrame:
+    """``(key, line, chars, first)`` of the lines that an earlier document, ``first``, holds too; once for each template that tells so."""
+    placed = lines.select("key", "line", "chars", F.col("form").alias("template"))
+    placed = placed.unionByName(lines.select("key", "line", "chars", "form").join(templates(lines, fillings), "form").drop("form"))
+    recurring = (placed.groupBy("template").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("n"))
+                 .where("first != last").select("template", "first", "n"))
+    path = new_work_dir(lines.sparkSession, "line-templates")
+    recurring.write.option("compression", "zstd").parquet(path)
+    recurring, least = lines.sparkSession.read.parquet(path), max(lines.count() // FREQUENT, 1)
+    frequent = F.broadcast(recurring.where(F.col("n") > least).select("template", F.col("first").alias("known")))
+    looked_up = placed.join(frequent, "template", "left")
+    rest = looked_up.where("known is null").drop("known").join(recurring.where(F.col("n") <= least).select("template", "first"), "template")
+    return looked_up.where("known is not null").select("key", "line", "chars", F.col("known").alias("first")).unionByName(rest.drop("template")).where("key != first")
+
+
+def drop_recurring_lines(df: DataFrame, depth: int = 4, min_tokens: int = 8, fillings: int = 10, copies: float | None = None,
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row of ``df`` with recurring lines removed from ``text``, and ``dropped_lines``, their number.
 
-    Lines of fewer than ``min_tokens`` tokens recur only if they are equal. Others are one template if they have the
-    same number of tokens, the same first ``depth`` tokens, and differ from the leaf's common content in at most
-    ``differing`` of eight parts, or of the single tokens if there are fewer than 16. Repetition inside one document
-    is left alone. ``key`` tells documents apart: rows that repeat a key are one document and rows with a NULL key
-    are left as they are. A NULL text stays NULL; a text whose lines all recur becomes empty. Other columns are
-    kept.
+    Lines recur if they are equal.  Lines of at least ``min_tokens`` tokens also recur if they have the same number of
+    tokens and the same first ``depth``, and differ in one of eight parts, or one single token if there are fewer than 16,
+    in which at least ``fillings`` documents differ.  Repetition inside one document is left alone.
+
+    With ``copies``, a document that has at least this share of its text from one other document counts as its copy and
+    keeps those lines, so that a search for near copies can still find and judge it as a whole.
+
+    ``key`` tells documents apart: rows that repeat a key are one document and rows with a NULL key are left as they
+    are. A NULL text stays NULL; a text whose lines all recur becomes empty. Other columns are kept; one named
+    ``dropped_lines`` is replaced.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, "line-templates")
+    path = new_work_dir(spark, "lines")
     parse_lines(df.where(df[key].isNotNull()), depth, min_tokens, key, text).write.option("compression", "zstd").parquet(path)
-    lines = spark.read.parquet(path)
-    placed = (lines.select("key", "line", "form").join(templates(lines, differing), "form", "left")
-              .select("key", "line", F.coalesce("template", "form").alias("template")))
-    recurring = (placed.groupBy("template").agg(F.min(F.struct("key", "line")).alias("first"), F.max("key").alias("last"))
-                 .where("first.key != last").select("template", F.col("first.key").alias("first")))
-    dropped = (placed.join(recurring, "template").where("key != first")
-               .groupBy("key").agg(F.collect_set("line").alias("gone")).select(F.col("key").alias("_key"), F.col("gone").alias("_gone")))
-    kept = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda x, i: ~F.array_contains("_gone", i)), "\n")
-    return (df.join(dropped, df[key] == dropped["_key"], "left")
-            .withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept))
-            .withColumn("dropped_lines", F.coalesce(F.size("_gone"), F.lit(0)))
-            .drop("_key", "_gone"))
+    lines = recurring_lines(spark.read.parquet(path), fillings)
+    sources = (lines.groupBy("key", "first").agg(F.sum("chars").alias("chars"), F.collect_list("line").alias("lines"))
+               .groupBy("key").agg(F.collect_list(F.struct("chars", "lines")).alias("sources")))
+    rows = df.select(F.struct("*").alias("row"))
+    body = F.col("row")[text]
+    taken = F.col("sources") if copies is None else F.filter("sources", lambda s: s["chars"] < copies * F.length(body))
+    gone = F.array_distinct(F.flatten(F.transform(taken, lambda s: s["lines"])))
+    found = rows.join(sources, F.col("row")[key] == F.col("key"), "left").select("row", F.coalesce(gone, F.array().cast("array<int>")).alias("gone"))
+    pieces = F.split(body, "\n")
+    left = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), "gone")
+    kept = F.element_at(F.transform(F.array(pieces), lambda all: F.array_join(F.transform(left, lambda i: F.get(all, i)), "\n")), 1)
+    columns = {c: F.col("row")[c] for c in df.columns if c != "dropped_lines"}
+    columns[text] = F.when(F.size("gone") == 0, body).otherwise(kept)
+    return found.select(*(c.alias(name) for name, c in columns.items()), F.size("gone").alias("dropped_lines"))

@@ -88,7 +88,8 @@ RULES = (
     Rule("symbol_heavy", lambda text, words: 10 * count_characters(text, SYMBOLS) > F.size(words)),
     Rule("odd_word_length", lambda text, words: ~word_characters(words).between(2 * F.size(words), 14 * F.size(words))),
     Rule("repeated_lines", lambda text, words: 2 * repeated_lines(text) > F.size(lines_with_words(text))),
-    Rule("few_distinct_words", lambda text, words: F.size(words).between(50, 2000) & (5 * F.size(F.array_distinct(words)) < F.size(words))),
+    # a fifth of the words up to 2,000; longer texts repeat more of their words, so the share falls with the square root of the length
+    Rule("few_distinct_words", lambda text, words: (F.size(words) >= 50) & (5 * F.size(F.array_distinct(words)) < F.least(F.size(words), F.sqrt(2000 * F.size(words).cast("double"))))),
     Rule("mostly_digits", lambda text, words: 4 * count_characters(text, "0123456789") > F.length(text)),
 )
 

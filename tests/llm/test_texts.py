@@ -2,10 +2,12 @@
 
 import itertools
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -34,6 +36,15 @@ def test_fragments_are_cut_only_where_no_token_reaches_across():
     assert encoder.fragments(b" the") == [b" the"]
 
 
+def test_results_of_long_words_are_not_kept():
+    encoder = bpe.load(bpe.default_tokenizer())
+    tables = [t for t in vars(encoder).values() if isinstance(t, bpe._Kept)]
+    before = sum(map(len, tables))
+    for i in range(50):
+        encoder.encode("日本語" * 100 + chr(0x4E00 + i))
+    assert tables and sum(map(len, tables)) - before <= 100
+
+
 def test_packed_pieces_restore_every_document(documents, ids, nothing):
     pieces = packing.pack(documents, bpe.default_tokenizer(), length=100, end_id=0).collect()
     sequences = {}
@@ -110,6 +121,14 @@ def test_quality_statistics_equal_a_plain_count(documents, rows, nothing):
     assert quality.judge(nothing).count() == 0
 
 
+def test_long_texts_of_few_words_are_rejected(spark):
+    # made-up texts of shuffled words: 300 different ones, and one in five a new one
+    few, many = ([rng.integers(0, 300) if rng.random() < share else 1000 + i for i in range(8000)] for rng, share in ((np.random.default_rng(1), 1), (np.random.default_rng(2), 0.8)))
+    docs = spark.createDataFrame([(i, " ".join(f"w{w}x" for w in words)) for i, words in enumerate((few, many))], "doc_id bigint, text string")
+    rule = next(r for r in quality.RULES if r.name == "few_distinct_words")
+    assert [r["doc_id"] for r in quality.keep_good(docs, (rule,)).collect()] == [1]
+
+
 def test_rule_order_does_not_change_the_verdict(documents):
     forward = quality.keep_good(documents).count()
     assert forward == quality.keep_good(documents, tuple(reversed((quality.BASE_RULE, *quality.RULES)))).count()
@@ -141,9 +160,59 @@ def test_short_lines_recur_if_equal(spark):
     assert kept_lines(spark, "All rights reserved.", "Page 1\n\nAll rights reserved.", "Page 2\n\nHome") == ["All rights reserved.", "Page 1\n", "Page 2\n\nHome"]
 
 
-def test_one_word_may_vary_in_lines_of_medium_length(spark):
-    first = "Posted by our editor Alice in News"
-    assert kept_lines(spark, first, "Posted by our editor Bob in News", "Posted by our editor Bob on Sport today") == [first, "", "Posted by our editor Bob on Sport today"]
+def test_ordinary_sentences_stay(spark):
+    short = [f"I want to go {word}" for word in "home there now away back inside outside upstairs abroad south north west".split()]
+    long = ["we went to the market in the morning", "we went to the market in the evening"]
+    assert kept_lines(spark, *short, *long) == [*short, *long]
+
+
+def test_form_letters_go_whoever_they_name(spark):
+    # made-up letters; both templates have the same length and the same first words
+    first = [f"The page you asked about belongs to member Ann{'bcdefghijklmnopqrstu'[i]} of our club" for i in range(20)]
+    second = [f"The page you asked for is gone since {'abcdefghijklmnopqrst'[i]}day or even longer" for i in range(12)]
+    kept = kept_lines(spark, *first, *second, "The page you asked about belongs to member Zoe at this time")
+    assert kept == [first[0], *[""] * 19, second[0], *[""] * 11, "The page you asked about belongs to member Zoe at this time"]
+
+
+def test_recurring_lines_equal_those_of_a_plain_version(documents, rows):
+    lines, forms = [], {}
+    for key, text in rows:
+        for i, body in enumerate([] if key is None or text is None else text.split("\n")):
+            tokens = WORD.findall(body)
+            n = len(tokens)
+            worded = n >= 8 and 2 * sum(regex.fullmatch(line_templates.CONSTANT.strip("^$"), w) is not None for w in tokens) >= n
+            form = tuple("<*>" if worded and re.search("[0-9@]", w) else w for w in tokens)
+            parts = [form[n * k // 8:n * (k + 1) // 8] for k in range(8)] if n >= 16 else list(form[4:])
+            if n:
+                lines.append((key, i, (n, form[:4]), form, parts if worded else None))
+                if worded:
+                    forms.setdefault((n, form[:4]), {}).setdefault(form, (key, parts))
+                    forms[n, form[:4]][form] = (min(key, forms[n, form[:4]][form][0]), parts)
+    without = lambda leaf, parts, k: (leaf, k, *parts[:k], None, *parts[k + 1:])
+    filled = {}
+    for leaf, found in forms.items():
+        for key, parts in found.values() if len(found) >= 10 else ():
+            for k in range(len(parts)):
+                filled.setdefault(without(leaf, parts, k), set()).add(key)
+    first, fits = {}, {}
+    for key, i, leaf, form, parts in lines:
+        fits[key, i] = [form, *(t for k in range(len(parts or ())) if len(filled.get(t := without(leaf, parts, k), ())) >= 10)]
+        for t in fits[key, i]:
+            first[t] = min(key, first.get(t, key))
+    expected = [(key, None if text is None else "\n".join(body for i, body in enumerate(text.split("\n")) if all(first[t] == key for t in fits.get((key, i), ()))))
+                for key, text in rows]
+    found = line_templates.drop_recurring_lines(documents)
+    assert Counter((r["doc_id"], r["text"]) for r in found.collect()) == Counter(expected)
+
+
+def test_near_copies_keep_their_lines_where_asked(spark):
+    own = [f"line number {w} of a text that nobody else has written" for w in "one two three four five six seven eight nine".split()]
+    footer = "All rights reserved."
+    docs = spark.createDataFrame([(1, footer), (2, "\n".join([*own, footer])), (3, "\n".join([*own[:8], "another end", footer])), (4, own[0] + "\nand more of my own")],
+                                 "doc_id bigint, text string").withColumns({"gone": F.lit(1), "row": F.lit(2), "dropped_lines": F.lit("x")})
+    found = line_templates.drop_recurring_lines(docs, copies=0.8)
+    assert found.columns == ["doc_id", "text", "gone", "row", "dropped_lines"]
+    assert {r["doc_id"]: r["text"].split("\n") for r in found.collect()} == {1: [footer], 2: own, 3: [*own[:8], "another end"], 4: ["and more of my own"]}
 
 
 def test_unigram_baseline_equals_a_plain_count_and_the_model_beats_it_on_its_own_texts(documents, rows, nothing):
