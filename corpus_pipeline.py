@@ -24,7 +24,9 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    cleaned = line_templates.drop_recurring_lines(docs).drop("dropped_lines")
+    """Copies keep the lines they share with their original, as the next stage removes them whole; documents left without a word go."""
+    cleaned = line_templates.drop_recurring_lines(docs, copies=0.8)
+    cleaned = cleaned.where((F.col("dropped_lines") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
