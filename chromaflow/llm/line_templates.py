@@ -68,13 +68,15 @@ def templates(lines: DataFrame, fillings: int) -> DataFrame:
 
 def recurring_lines(lines: DataFrame, fillings: int) -> DataFrame:
     """``(key, line, chars, first)`` of the lines that an earlier document, ``first``, holds too; once for each template that tells so."""
+    spark, path = lines.sparkSession, new_work_dir(lines.sparkSession, "line-templates")
+    # both tables are small beside the lines, and read more than once
+    templates(lines, fillings).write.parquet(f"{path}/fitting")
     placed = lines.select("key", "line", "chars", F.col("form").alias("template"))
-    placed = placed.unionByName(lines.select("key", "line", "chars", "form").join(templates(lines, fillings), "form").drop("form"))
+    placed = placed.unionByName(lines.select("key", "line", "chars", "form").join(spark.read.parquet(f"{path}/fitting"), "form").drop("form"))
     recurring = (placed.groupBy("template").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("n"))
                  .where("first != last").select("template", "first", "n"))
-    path = new_work_dir(lines.sparkSession, "line-templates")
-    recurring.write.option("compression", "zstd").parquet(path)
-    recurring, least = lines.sparkSession.read.parquet(path), max(lines.count() // FREQUENT, 1)
+    recurring.write.option("compression", "zstd").parquet(f"{path}/recurring")
+    recurring, least = spark.read.parquet(f"{path}/recurring"), max(lines.count() // FREQUENT, 1)
     frequent = F.broadcast(recurring.where(F.col("n") > least).select("template", F.col("first").alias("known")))
     looked_up = placed.join(frequent, "template", "left")
     rest = looked_up.where("known is null").drop("known").join(recurring.where(F.col("n") <= least).select("template", "first"), "template")
