@@ -27,7 +27,9 @@ def sample_median_expr(samples: SampleSet, cutoff: float) -> str:
     return median(keep(cells(samples.real), f"x > {lit(cutoff)}"))
 
 
-def blank_stats(current: DataFrame, samples: SampleSet, cutoff: float) -> DataFrame:
+def blank_stats(current: DataFrame, samples: SampleSet, cutoff: float, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The statistics of every feature; ``extra`` expressions over the row are appended."""
+    names = [e.rsplit(" AS ", 1)[1] for e in extra]
     real_above = keep(cells(samples.real), f"x > {lit(cutoff)}")
     return (current
             .selectExpr("feature_id",
@@ -35,9 +37,9 @@ def blank_stats(current: DataFrame, samples: SampleSet, cutoff: float) -> DataFr
                         f"{mean(real_above)} AS sample_mean",
                         f"{median(real_above)} AS sample_median",
                         f"{median(keep(cells(samples.procedural), 'x > 0'))} AS proc_median",
-                        f"{median(keep(cells(samples.field_blanks), 'x > 0'))} AS fb_median")
+                        f"{median(keep(cells(samples.field_blanks), 'x > 0'))} AS fb_median", *extra)
             .selectExpr("feature_id", "proc_mean", "sample_mean",
                         f"{round_int(safe_ratio('sample_mean', 'proc_mean'))} AS mean_ratio",
                         "sample_median", "proc_median", "fb_median",
                         f"{round_int(safe_ratio('sample_median', 'proc_median'))} AS median_ratio_proc",
-                        f"{round_int(safe_ratio('sample_median', 'fb_median'))} AS median_ratio_fb"))
+                        f"{round_int(safe_ratio('sample_median', 'fb_median'))} AS median_ratio_fb", *names))

@@ -27,16 +27,17 @@ def detections(ids: list[str], cutoff: float) -> str:
     return count_where(cells(ids), f"x > {lit(cutoff)}")
 
 
-def detection_overall(current: DataFrame, samples: SampleSet, cutoff: float) -> DataFrame:
-    """DN and DF over real samples, all blanks and procedural blanks."""
+def detection_overall(current: DataFrame, samples: SampleSet, cutoff: float, extra: tuple[str, ...] = ()) -> DataFrame:
+    """DN and DF over real samples, all blanks and procedural blanks; ``extra`` expressions over the row are appended."""
     real, blanks, proc = samples.real, samples.blanks, samples.procedural
+    names = [e.rsplit(" AS ", 1)[1] for e in extra]
     return (current
             .selectExpr("feature_id", f"{detections(real, cutoff)} AS dn",
-                        f"{detections(blanks, cutoff)} AS dn_blanks", f"{detections(proc, cutoff)} AS dn_proc")
+                        f"{detections(blanks, cutoff)} AS dn_blanks", f"{detections(proc, cutoff)} AS dn_proc", *extra)
             .selectExpr("feature_id",
                         "CAST(dn AS INT) AS dn", f"{pct('dn', len(real))} AS df_pct",
                         "CAST(dn_blanks AS INT) AS dn_blanks", f"{pct('dn_blanks', len(blanks))} AS df_blanks_pct",
-                        "CAST(dn_proc AS INT) AS dn_proc", f"{pct('dn_proc', len(proc))} AS df_proc_pct"))
+                        "CAST(dn_proc AS INT) AS dn_proc", f"{pct('dn_proc', len(proc))} AS df_proc_pct", *names))
 
 
 def country_detections(samples: SampleSet, cutoff: float) -> str:

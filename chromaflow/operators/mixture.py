@@ -166,7 +166,9 @@ def gmm_cutoff_table(spark: SparkSession, comps: list[dict]) -> DataFrame:
 
 
 def component_curves(curve: DataFrame, comps: list[dict]) -> DataFrame:
-    """Unweighted normal density of each component on the curve's grid."""
+    """Unweighted normal density of each component on the curve's grid; no rows if there was nothing to fit."""
+    if not comps:
+        return curve.limit(0).selectExpr("idx", "x", "CAST(NULL AS DOUBLE) AS density_1", "CAST(NULL AS DOUBLE) AS density_2")
     def pdf(c: dict) -> str:
         m, s = lit(c["mean"]), lit(c["sigma"])
         return f"exp(-0.5 * pow((x - {m}) / {s}, 2)) / ({s} * sqrt(2 * pi()))"

@@ -7,6 +7,8 @@
 * ``repeated_rows_report``: features exported more than once, with exact
   repeats, superseded exports and the columns that changed, plus the rows to
   quarantine.
+* ``step_readiness``: which processing steps the sheet's columns and their
+  contents allow.
 * ``exports_by_month``: export volume per calendar month.
 """
 
@@ -19,6 +21,7 @@ from pyspark.sql import types as T
 from chromaflow.functions.arrays import q
 from chromaflow.operators.current import export_stats
 from chromaflow.operators.reshape import sql_str
+from chromaflow.sources.sheet import SPECTRUM_COLUMNS
 
 # Output columns of optional steps; filled columns let a rerun skip the step.
 STEP_OUTPUT_COLUMNS = ["base_mass", "ri_lib", "ri_source", "confidence_level", "keep", "area_ave"]
@@ -59,6 +62,42 @@ def column_fill_check(current: DataFrame, present: list[str], columns: list[str]
     return counts.selectExpr(f"inline(array({rows}))")
 
 
+# Metadata columns that each processing step reads; RETENTION_INDICES are the sources that fill a missing library index.
+RETENTION_INDICES = ["ri_lib", "ri_semi_std_np", "ri_std_np", "ri_ai"]
+STEP_COLUMNS = {
+    "base_mass": ["quant_mass"],
+    "rename": ["name", "rt1", "rt2"],
+    "merge": ["name", "rt1", "rt2"],
+    "detection": [],
+    "priority": ["keep", "confidence_level", "target_hit", "norman_hit"],
+    "retention_index": ["ri_calc", *RETENTION_INDICES],
+}
+
+
+def step_readiness(current: DataFrame, sample_ids: list[str]) -> DataFrame:
+    """step, missing_columns and n_ready: what each step lacks, and how many features have the data it works on.
+
+    Steps that read spectra need either column of spectrum text; both are named if neither exists.  Steps that read
+    areas need all sample columns.  No feature is ready for a step that lacks a column.
+    """
+    types = {f.name: f.dataType for f in current.schema.fields}
+
+    def any_filled(columns: list[str]) -> str:
+        return " OR ".join(f"({_filled(c, types[c])} AND CAST({q(c)} AS STRING) <> '')" for c in columns if c in types) or "false"
+
+    spectrum, areas = any_filled(SPECTRUM_COLUMNS), any_filled(sample_ids)
+    data = {"base_mass": [spectrum], "rename": [any_filled(["name"])], "merge": [any_filled(["name"]), spectrum], "detection": [areas],
+            "priority": [areas], "retention_index": [any_filled(["ri_calc"]), any_filled(RETENTION_INDICES)]}
+    missing = {}
+    for step, needed in STEP_COLUMNS.items():
+        needed = needed + (SPECTRUM_COLUMNS if step in ("base_mass", "merge") and not set(SPECTRUM_COLUMNS) & set(types) else [])
+        missing[step] = sorted(set(needed + (sample_ids if step in ("detection", "priority") else [])) - set(types))
+    counts = current.agg(*[F.expr("CAST(0 AS BIGINT)" if missing[s] else f"count_if({' AND '.join(f'({d})' for d in data[s])})").alias(s) for s in STEP_COLUMNS])
+    rows = ", ".join(f"named_struct('step', '{s}', 'missing_columns', CAST(array({', '.join(map(sql_str, missing[s]))}) AS ARRAY<STRING>), 'n_ready', {s})"
+                     for s in STEP_COLUMNS)
+    return counts.selectExpr(f"inline(array({rows}))")
+
+
 def exports_by_month(sheet: DataFrame) -> DataFrame:
     """month, n_rows, n_features, n_reexports (rows later than their feature's first export).
 

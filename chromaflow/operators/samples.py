@@ -69,6 +69,20 @@ def samples_per_country(roles: DataFrame, countries: DataFrame) -> DataFrame:
     return per_country.unionByName(total)
 
 
+def assign_roles(samples: SampleSet, roles: dict[str, str]) -> SampleSet:
+    """``samples`` with the roles that a laboratory's own list gives them, whatever their names say.
+
+    ``roles`` names the role of every sample column: ``real``, ``procedural_blank``, ``field_blank``, or any other word
+    for a sample that is to count nowhere.  A column without a role is an error.
+    """
+    missing = [s for s in samples.ids if not roles.get(s)]
+    if missing:
+        raise ValueError(f"the list of sample roles leaves out sample columns: {missing}")
+    country = {s: next((c for c in samples.country_codes if s.startswith(c)), None) for s in samples.ids}
+    return SampleSet([Sample(s.sample_id, s.sheet_pos, roles[s.sample_id], country[s.sample_id] if roles[s.sample_id] == "real" else None)
+                      for s in samples.samples], samples.country_codes)
+
+
 def collect_samples(injections: DataFrame, countries: DataFrame) -> SampleSet:
     """Bring the sample dimension to the driver to name the sheet's columns.
 

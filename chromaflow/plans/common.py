@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chromaflow.operators.current import current_rows
+from chromaflow.operators.samples import assign_roles
 from chromaflow.sources.sheet import SheetTables, load_tables, normalise_missing
 
 # Detection limit in peak-area units used when no other cutoff is chosen.
@@ -22,10 +23,12 @@ DEFAULT_CUTOFF = 18250.0
 class Inputs:
     """Lazily built DataFrames over one folder of tables."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, roles: dict[str, str] | None = None):
         self.spark = spark
         self.folder = folder
         self.tables: SheetTables = load_tables(spark, folder)
+        if roles is not None:
+            self.tables.samples = assign_roles(self.tables.samples, roles)
 
     @property
     def samples(self):
@@ -42,5 +45,6 @@ class Inputs:
         return normalise_missing(self.raw_current)
 
 
-def load(spark: SparkSession, folder: str) -> Inputs:
-    return Inputs(spark, folder)
+def load(spark: SparkSession, folder: str, roles: dict[str, str] | None = None) -> Inputs:
+    """The tables of ``folder``; ``roles`` gives every sample column its role in place of the patterns in sample names."""
+    return Inputs(spark, folder, roles)

@@ -6,12 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chromaflow.functions.arrays import cells, count_where
+from chromaflow.functions.arrays import cells, count_where, q
 from chromaflow.operators import current as cur
 from chromaflow.operators import profile, reshape, spectra
 from chromaflow.plans.common import load
 from chromaflow.sources.batches import BatchTable
-from chromaflow.sources.sheet import METADATA_COLUMNS, read_sheet, table_path
+from chromaflow.sources.sheet import (METADATA_COLUMNS, SPECTRUM_COLUMNS, read_injections, read_sheet, require_columns, sheet_schema,
+                                      table_path)
 from chromaflow.sources.tables import output_dir, table_version, write_table
 
 
@@ -23,6 +24,7 @@ def ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict
     returns the three tables read back.
     """
     inp = load(spark, folder)  # declared schema; missing columns fail here, before any job
+    require_columns(inp.tables.raw.columns, ["quant_mass", "base_mass", *SPECTRUM_COLUMNS])
     out = output_dir(spark, "ingest", out_dir)
     stats = cur.export_stats(inp.tables.raw).select("feature_id", "n_exports")
     n_cells = count_where(cells(inp.samples.ids), "x IS NOT NULL")
@@ -58,7 +60,7 @@ def current_features(spark: SparkSession, folder: str, batch: str | None = None,
 def repeated_rows_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Features with several input rows; superseded and repeated rows go to a quarantine table."""
     inp = load(spark, folder)
-    compare = [c for c in METADATA_COLUMNS if c not in ("feature_id", "exported_at")] + inp.samples.ids
+    compare = [c for c in METADATA_COLUMNS if c in inp.tables.raw.columns and c not in ("feature_id", "exported_at")] + inp.samples.ids
     report, quarantine = profile.repeated_rows(inp.tables.raw, compare)
     write_table(quarantine, output_dir(spark, "repeated_rows", out_dir) + "/quarantine")
     return report
@@ -78,3 +80,20 @@ def column_fill_check(spark: SparkSession, folder: str) -> DataFrame:
     """Which optional step outputs exist in the file and are filled on current rows."""
     present = spark.read.parquet(table_path(folder, "feature_sheet")).columns
     return profile.column_fill_check(load(spark, folder).raw_current, present)
+
+
+def step_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Which processing steps the sheet allows: the columns each one lacks, and the features that have its data."""
+    path = table_path(folder, "feature_sheet")
+    samples = [r["sample_id"] for r in read_injections(spark, table_path(folder, "injections")).select("sample_id").collect()]
+    present = set(spark.read.parquet(path).columns)
+    schema = sheet_schema(samples)
+    sheet = spark.read.schema(schema).parquet(path).selectExpr(*[q(f.name) for f in schema.fields if f.name in present])
+    return profile.step_readiness(cur.current_rows(sheet), samples)
+
+
+def first_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of the sheet as exported, repeats included, with all their metadata."""
+    sheet = read_sheet(spark, table_path(folder, "feature_sheet"), [])
+    first = sheet.orderBy("ord", "exported_at").limit(n)
+    return first.selectExpr("CAST(row_number() OVER (ORDER BY ord, exported_at) AS INT) AS row_no", "*")

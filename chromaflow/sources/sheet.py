@@ -48,6 +48,8 @@ METADATA_COLUMNS = [name for name, _ in SHEET_METADATA]
 
 # Columns every step relies on; a sheet without them is rejected before any work.
 REQUIRED_COLUMNS = ["feature_id", "ord", "exported_at", "name", "rt1", "rt2"]
+# Either column of spectrum text is enough; the other one is read as NULL.
+SPECTRUM_COLUMNS = ["spectrum", "spectrum_pairs"]
 
 # Free-text columns whose missing-value tokens become NULL.
 TEXT_COLUMNS = ["name", "cas", "quant_mass", "keep", "target_hit", "norman_hit",
@@ -94,6 +96,12 @@ def require_columns(present: list[str], required: list[str], what: str = "featur
         raise ValueError(f"{what} lacks required columns: {missing}")
 
 
+def readable_columns(present: list[str]) -> list[str]:
+    """Metadata columns that a sheet with the columns ``present`` can give."""
+    spectra = SPECTRUM_COLUMNS if set(SPECTRUM_COLUMNS) & set(present) else []
+    return [c for c in METADATA_COLUMNS if c in present or c in spectra]
+
+
 def plain_number(text: Column) -> Column:
     """True when the text is a plain decimal number, blanks around it allowed."""
     return F.coalesce(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), F.lit(False))
@@ -107,6 +115,9 @@ def to_double(text: Column) -> Column:
 def read_sheet(spark: SparkSession, path: str, sample_ids: list[str], fmt: str | None = None) -> DataFrame:
     """Read a sheet with the declared schema; values are left as stored.
 
+    The result has the metadata columns that the sheet has.  A job that needs another one fails when its plan is
+    built, before any work, and the error names the column.
+
     Parquet is read with the schema directly (only referenced columns are
     scanned).  Delimited text (``.csv`` comma, ``.txt``/``.tsv`` tab) is read
     as text and coerced column by column, so that malformed numbers become
@@ -117,12 +128,12 @@ def read_sheet(spark: SparkSession, path: str, sample_ids: list[str], fmt: str |
     if kind == "parquet":
         present = spark.read.parquet(path).columns  # footer only, no data job
         require_columns(present, REQUIRED_COLUMNS + list(sample_ids))
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*map(col, readable_columns(present) + list(sample_ids)))
     sep = "," if kind == "csv" else "\t"
     raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
     require_columns(raw.columns, REQUIRED_COLUMNS + list(sample_ids))
-    out = []
-    for f in schema.fields:
+    out, readable = [], set(readable_columns(raw.columns)) | set(sample_ids)
+    for f in (f for f in schema.fields if f.name in readable):
         if f.name not in raw.columns:
             out.append(F.lit(None).cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.StringType):

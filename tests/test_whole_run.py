@@ -16,14 +16,14 @@ def run(spark, small):
 
 
 def test_no_exported_base_mass_is_lost_and_pair_text_is_converted(spark, run):
-    exported, kept = run.inp.current, spark.read.parquet(f"{run.out}/features")
+    exported, kept = run.inp.current, spark.read.parquet(run.path("features"))
     both = exported.select("feature_id", F.col("base_mass").alias("was"), "spectrum_pairs").join(kept.select("feature_id", "base_mass", "spectrum"), "feature_id")
     assert both.where("was IS NOT NULL AND NOT (base_mass <=> was)").count() == 0
     assert both.where("spectrum_pairs IS NOT NULL AND spectrum IS NULL").count() == 0
 
 
 def test_cutoff_is_estimated_even_if_another_is_chosen(spark, run):
-    row = spark.read.parquet(f"{run.out}/cutoff").first()
+    row = spark.read.parquet(run.path("cutoff")).first()
     assert row["cutoff"] == 18250.0 and row["cutoff_low"] <= row["cutoff_mean"] <= row["cutoff_high"]
 
 
@@ -34,6 +34,32 @@ def test_steps_are_reused_only_for_the_same_settings(spark, small, run):
     assert other.skipped == [] and other.result.select("lod").first()[0] == 90000.0
 
 
+def test_a_run_stopped_anywhere_never_leaves_a_stale_table(spark, small, run, tmp_path, monkeypatch):
+    other, write = pipeline.Settings(custom_cutoff=90000.0), pipeline.write_table
+    writes = []
+
+    def stopping(df, path):
+        if len(writes) == stop_after:
+            raise KeyboardInterrupt
+        writes.append(path)
+        return write(df, path)
+
+    monkeypatch.setattr(pipeline, "write_table", stopping)
+    for settings, stop_after in ((pipeline.Settings(), 5), (other, 5), (other, 1), (pipeline.Settings(), 99)):
+        writes.clear()
+        try:
+            done = pipeline.process(spark, small, f"{tmp_path}", settings, resume=True)
+        except KeyboardInterrupt:
+            continue
+    columns = ["feature_id", "lod", "dn", "priority", "ranking", "merged_ids"]
+    assert len(done.skipped) == 5 and done.result.select(columns).exceptAll(run.result.select(columns)).isEmpty()
+
+
+def test_rows_are_judged_without_a_join(spark, small, run):
+    plan = pipeline.judged_rows(spark.read.parquet(run.path("merged")), run.inp.samples, pipeline.priority.Rules(18250.0))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_months_are_those_of_utc(spark):
     sheet = spark.createDataFrame([(1, datetime(2024, 1, 31, 23, 30, tzinfo=timezone.utc))], "feature_id BIGINT, exported_at TIMESTAMP")
     zone = spark.conf.get("spark.sql.session.timeZone")
