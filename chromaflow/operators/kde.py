@@ -61,14 +61,23 @@ def _kernel_sums(grid: np.ndarray, h: float):
     return run
 
 
+def grid_x(lo: float, hi: float, points: int) -> str:
+    """The value at grid point ``idx``."""
+    return f"CASE WHEN idx = {points - 1} THEN {lit(hi)} ELSE CAST(idx AS DOUBLE) * {lit((hi - lo) / (points - 1))} + {lit(lo)} END"
+
+
+def grid_table(spark: SparkSession, stats: dict, points: int = GRID_POINTS) -> DataFrame:
+    """idx and x of the grid on which curves are given; empty for values without spread, which have no curve."""
+    if not stats["n"] or not stats["std"]:
+        return spark.createDataFrame([], "idx INT, x DOUBLE")
+    return spark.range(points).selectExpr("CAST(id AS INT) AS idx").selectExpr("idx", f"{grid_x(stats['lo'], stats['hi'], points)} AS x")
+
+
 def _assemble(spark: SparkSession, sums: DataFrame, lo: float, hi: float, n: float, h: float,
               points: int) -> DataFrame:
-    step = (hi - lo) / (points - 1)
     norm = n * h * math.sqrt(2 * math.pi)
     return (sums.groupBy("idx").agg(F.sum("s").alias("s"))
-            .selectExpr("idx", f"CASE WHEN idx = {points - 1} THEN {lit(hi)} "
-                               f"ELSE CAST(idx AS DOUBLE) * {lit(step)} + {lit(lo)} END AS x",
-                        f"s / {lit(norm)} AS density"))
+            .selectExpr("idx", f"{grid_x(lo, hi, points)} AS x", f"s / {lit(norm)} AS density"))
 
 
 def kde_curve(spark: SparkSession, x: DataFrame, points: int = GRID_POINTS,

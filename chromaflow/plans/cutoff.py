@@ -79,10 +79,7 @@ def gmm_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 def mixture_curves(spark: SparkSession, folder: str) -> DataFrame:
     """Density of each fitted component on the grid of the area KDE."""
     def build(x: DataFrame) -> DataFrame:
-        stats = kde.curve_stats(x)
-        comps = mixture.fit_mixture(x)
-        grid = kde.kde_curve(spark, x, stats=stats)
-        return mixture.component_curves(grid.select("idx", "x"), comps)
+        return mixture.component_curves(kde.grid_table(spark, kde.curve_stats(x)), mixture.fit_mixture(x))
     return two_pass(log_areas(spark, folder), build)
 
 

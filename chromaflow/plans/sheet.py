@@ -51,7 +51,7 @@ def current_features(spark: SparkSession, folder: str, batch: str | None = None,
     batch that the table holds already changes nothing; batches may come in any order.
     """
     out, path = output_dir(spark, "current_features", out_dir), table_path(folder, "feature_sheet")
-    exports = BatchTable(spark, f"{out}/exports")
+    exports = BatchTable(spark, f"{out}/exports", cur.merge_exports)
     exports.add(cur.export_rows(read_sheet(spark, path, [])), batch or f"{path} {table_version(spark, path)}")
     merged = cur.current_from_exports(cur.merge_exports(exports.read()))
     return write_table(merged, f"{out}/current/{uuid.uuid4().hex}")

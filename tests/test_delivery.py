@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chromaflow.operators import mixture, priority
 from chromaflow.operators.samples import assign_roles
-from chromaflow.plans import cutoff, delivery, detection, sheet
+from chromaflow.plans import cutoff, delivery, detection, naming, sheet
 from chromaflow.plans import priority as priority_jobs
 from chromaflow.plans.common import load
 from chromaflow.sources.sheet import METADATA_COLUMNS, Sample, SampleSet, quote
@@ -105,3 +105,20 @@ def test_steps_and_reasons_of_a_priority(spark):
     steps = ("priority_1", "priority_2", "priority_3", "priority_4", "priority", "ranking", "coverage_pct", "share_pct")
     assert [tuple(found[i][c] for c in steps) for i in (1, 2, 3, 4)] == [
         (None, None, None, None, 2, 2, None, None), (2, 2, 0, None, 2, 2, 100.0, 100.0), (0, 0, 0, None, 0, 0, 0.0, 0.0), (0, None, 0, None, 0, 0, 100.0, 0.0)]
+
+
+def test_preview_shows_the_first_names_old_and_new(spark, small):
+    rows = load(spark, small).current.select("ord", "feature_id", "name", "rt1", "rt2").toPandas().sort_values("ord").head(10)
+    new = [f"Feature_{round(r.rt1)}_{r.rt2:.3f}" if "feature" in (r.name_ or "").lower() else r.name_ for r in rows.rename(columns={"name": "name_"}).itertuples()]
+    found = naming.rename_preview(spark, small).toPandas().sort_values("ord")
+    assert found["feature_id"].tolist() == rows["feature_id"].tolist() and found["name"].tolist() == new and found["old_name"].tolist() == rows["name"].tolist()
+
+
+def test_component_curves_lie_on_the_density_grid(spark, small):
+    grid = {r["idx"]: r["x"] for r in cutoff.area_kde(spark, small).collect()}
+    fit = cutoff.area_mixture_fit(spark, small).orderBy("mean").collect()
+    for r in cutoff.mixture_curves(spark, small).collect():
+        assert r["x"] == grid.pop(r["idx"])
+        for density, part in zip((r["density_1"], r["density_2"]), fit):
+            assert math.isclose(density, math.exp(-((r["x"] - part["mean"]) / part["sigma"]) ** 2 / 2) / part["sigma"] / math.sqrt(2 * math.pi), rel_tol=1e-6, abs_tol=1e-12)
+    assert not grid
