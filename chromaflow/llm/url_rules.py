@@ -3,19 +3,23 @@
 Given rules name a host and the start of a path.  For URLs that none of them covers, rules are mined from labelled
 URLs: a URL is a set of tokens (labels of its host, parts of its path, names of its query parameters), and Spark's
 FP-growth finds combinations of tokens that go together with a bad label, often enough (support) and reliably enough
-(confidence).  A mined rule blocks a URL that has all its tokens.  Rules are looked up through an inverted index:
-each is filed under the rarest of its tokens and compared only with URLs that have it.  All steps are DataFrame
+(confidence).  A mined rule blocks a URL that has all its tokens.  Tokens that always come together count as one item,
+so that URLs with many parameters stay cheap.  Rules are looked up through an inverted index: each is filed under the
+rarest of its items and compared only with URLs that have it.  All steps are DataFrame
 operations.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chromaflow.sources.tables import materialise
+
 BAD = "label:bad"
 
 
@@ -58,22 +62,55 @@ def given_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_pages: int, min_confidence: float) -> DataFrame:
-    """``(tokens, confidence)``: token combinations that mark bad URLs.  ``labelled`` has ``tokens`` and ``bad``."""
-    min_support = min(1.0, max(min_support, min_pages / max(1, labelled.count())))
-    items = labelled.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items")).where(F.size("items") > 0)
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    return (model.associationRules.where((F.size("consequent") == 1) & (F.col("consequent")[0] == BAD))
-            .select(F.array_sort("antecedent").alias("tokens"), "confidence"))
+def telling_tokens(labelled: DataFrame, needed: int) -> DataFrame:
+    """``(token, item, confidence)``: tokens of at least ``needed`` bad pages; no other token can be part of a rule.
+
+    Tokens that occur on exactly the same labelled pages are one item, named by the first of them, so that a URL's many
+    parameters don't multiply into all their combinations.  ``confidence`` is the share of bad pages.
+    """
+    sets = labelled.groupBy("tokens").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
+    found = (sets.select("n", "n_bad", F.xxhash64("tokens").alias("set"), F.explode("tokens").alias("token"))
+             .groupBy("token").agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"), F.bit_xor("set").alias("sets"))
+             .where(F.col("n_bad") >= needed))
+    return found.select("token", F.min("token").over(Window.partitionBy("sets", "n", "n_bad")).alias("item"), (F.col("n_bad") / F.col("n")).alias("confidence"))
+
+
+def with_items(token_sets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``(tokens, items)``: the items of each token set; sets without any are left out."""
+    return (token_sets.select("tokens", F.explode("tokens").alias("token")).join(tokens.select("token", "item"), "token")
+            .groupBy("tokens").agg(F.collect_set("item").alias("items")))
+
 
+def mine_rules(labelled: DataFrame, min_support: float, min_pages: int, min_confidence: float) -> tuple[DataFrame, DataFrame]:
+    """Rules ``(items, confidence)`` that mark bad URLs, and the tokens behind their items.  ``labelled`` has ``tokens`` and ``bad``.
 
-def match_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(tokens, confidence)`` for the rows of ``token_sets`` (distinct ``tokens``) that hold all tokens of a rule."""
-    postings = token_sets.select("tokens", F.explode("tokens").alias("token"))
-    frequency = postings.groupBy("token").agg(F.count("*").alias("n"))
-    wanted = (rules.select(F.col("tokens").alias("needed"), "confidence", F.explode("tokens").alias("token"))
-              .join(frequency, "token").groupBy("needed", "confidence").agg(F.min_by("token", F.struct("n", "token")).alias("token")))
-    hits = postings.join(wanted, "token").where(F.size(F.array_except("needed", "tokens")) == 0)
+    An item that is reliable alone is a rule; it takes no part in combinations, which could only match fewer URLs.
+    """
+    needed = max(min_pages, 1, math.ceil(min_support * labelled.count()))
+    tokens = materialise(telling_tokens(labelled, needed), "url-tokens")
+    reliable = F.col("confidence") >= min_confidence
+    single = tokens.where(reliable).select(F.array("item").alias("items"), "confidence").distinct()
+    baskets = materialise(labelled.join(with_items(labelled.select("tokens").distinct(), tokens.where(~reliable)), "tokens").select(
+        F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")), "url-baskets")
+    # half a page less, so that rounding can't raise the number of pages that a combination needs
+    support = min(1.0, (needed - 0.5) / max(1, baskets.count()))
+    combined = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets).associationRules
+    rules = single.unionByName(combined.where((F.size("consequent") == 1) & (F.col("consequent")[0] == BAD))
+                               .select(F.col("antecedent").alias("items"), "confidence"))
+    return materialise(rules, "url-rules"), tokens
+
+
+def match_rules(token_sets: DataFrame, rules: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``(tokens, confidence)`` for the rows of ``token_sets`` (distinct ``tokens``) that hold all items of a rule.
+
+    A URL holds an item if it has any of the item's tokens.
+    """
+    used = rules.select(F.explode("items").alias("item")).distinct()
+    postings = with_items(token_sets, tokens.join(used, "item")).select("tokens", "items", F.explode("items").alias("item"))
+    frequency = postings.groupBy("item").agg(F.count("*").alias("n"))
+    wanted = (rules.select(F.col("items").alias("needed"), "confidence", F.explode("items").alias("item"))
+              .join(frequency, "item").groupBy("needed", "confidence").agg(F.min_by("item", F.struct("n", "item")).alias("item")))
+    hits = postings.join(wanted, "item").where(F.size(F.array_except("needed", "items")) == 0)
     return hits.groupBy("tokens").agg(F.max("confidence").alias("confidence"))
 
 
@@ -92,8 +129,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[UrlRule], min_su
     urls = split.select("key", "host", "path", url_tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens"))
     marks = (labels.select(labels[label_key].alias("key"), labels[bad].cast("boolean").alias("bad")).where("key is not null and bad is not null")
              .groupBy("key").agg(F.max("bad").alias("bad")))
-    mined = mine_rules(urls.join(marks, "key"), min_support, min_pages, min_confidence)
-    matched = match_rules(urls.select("tokens").distinct(), mined)
+    mined, tokens = mine_rules(urls.join(marks, "key"), min_support, min_pages, min_confidence)
+    matched = match_rules(urls.select("tokens").distinct(), mined, tokens)
     judged = (urls.join(matched.select(F.col("tokens").alias("hit"), "confidence"), F.col("tokens") == F.col("hit"), "left")
               .withColumn("given", given_rule(F.col("host"), F.col("path"), rules)))
     learned = F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")
