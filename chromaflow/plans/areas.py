@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chromaflow.functions.arrays import lit, q, round_int
-from chromaflow.operators import censor, reshape
+from chromaflow.operators import censor, reshape, standards
 from chromaflow.plans.common import DEFAULT_CUTOFF, load
 from chromaflow.sources.tables import output_dir, write_table
 
@@ -59,3 +59,9 @@ def with_lod(spark: SparkSession, folder: str, cutoff: float = DEFAULT_CUTOFF) -
 def area_ave_round(spark: SparkSession, folder: str) -> DataFrame:
     """Exported average area rounded half to even to an integer."""
     return load(spark, folder).current.selectExpr("feature_id", f"{round_int(q('area_ave'))} AS area_ave")
+
+
+def normalize_to_standards(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return all positive areas, corrected by the internal standard that elutes nearest."""
+    inp = load(spark, folder)
+    return write_table(standards.normalize_to_standards(inp.current, inp.samples), output_dir(spark, "normalize_to_standards", out_dir) + "/areas")

@@ -28,9 +28,13 @@ from chromaflow.sources.sheet import SampleSet, normalise_missing
 
 
 def run_stream(spark: SparkSession, source: str, schema: T.StructType, state_dir: str, checkpoint: str,
-               to_exports: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None = None) -> BatchTable:
-    """Process every available file of ``source`` (a path or glob) and return the state table."""
-    table = BatchTable(spark, state_dir, merge_exports)
+               to_exports: Callable[[DataFrame], DataFrame], max_files_per_trigger: int | None = None,
+               combine: Callable[[DataFrame], DataFrame] = merge_exports) -> BatchTable:
+    """Process every available file of ``source`` (a path or glob) and return the state table.
+
+    ``to_exports`` collapses a micro-batch; ``combine`` merges the collapsed rows of several.
+    """
+    table = BatchTable(spark, state_dir, combine)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
