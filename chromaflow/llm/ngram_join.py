@@ -42,11 +42,11 @@ HUB_PARTS = 4
 BROADCAST_KEYS = 500_000
 
 
-def band_tops(largest: int) -> list[int]:
-    """Largest set size of each band, up to one that holds ``largest``."""
+def band_tops(largest: int, percent: int) -> list[int]:
+    """Largest set size of each band, up to one that holds ``largest``; sets that can match lie in one band or in neighbouring ones."""
     tops = [1]
     while tops[-1] < largest:
-        tops.append(max(tops[-1] + 1, int(tops[-1] * BAND_RATIO)))
+        tops.append(max(tops[-1] + 1, int(tops[-1] * BAND_RATIO), 100 * tops[-1] // percent))
     return tops
 
 
@@ -64,11 +64,11 @@ def parity_bits(shingles: np.ndarray) -> bytes:
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The signatures that a non-empty set uses in its own band and, if it can match larger sets, in the next one."""
     n, found = len(shingles), []
-    tops = band_tops(n + 1)
+    tops = band_tops(n + 1, percent)
     band = next(i for i, top in enumerate(tops) if top >= n)
     views = [(band, tops[band])]
     if 100 * n >= percent * (tops[band] + 1):
-        views.append((band + 1, band_tops(tops[band] + 1)[-1]))
+        views.append((band + 1, band_tops(tops[band] + 1, percent)[-1]))
     for view, top in views:
         differ = (100 - percent) * 2 * top // (100 + percent)
         spare = differ // 4
@@ -177,7 +177,7 @@ def cells_between_groups(shared: DataFrame, sets: DataFrame) -> DataFrame:
     with_main = met("inner", lambda x: F.xxhash64("sign", F.lit(0), "own", x))
     with_outer = met("outer", lambda x: F.xxhash64("sign", F.lit(1), F.least("own", x), F.greatest("own", x)))
     cells = F.when(is_main, met("outer", lambda x: F.xxhash64("sign", F.lit(0), x, "own"))).otherwise(F.concat(with_main, with_outer))
-    return (listed.join(F.broadcast(sizes), "sign").withColumn("own", own).select("node", F.explode(cells).alias("cell"))
+    return (listed.join(sizes, "sign").withColumn("own", own).select("node", F.explode(cells).alias("cell"))
             .select("cell", F.col("cell").alias("hub"), "node"))
 
 

@@ -67,8 +67,8 @@ def test_packed_pieces_restore_every_document(documents, ids, nothing):
     assert packing.pack(nothing, bpe.default_tokenizer()).count() == 0
 
 
-@pytest.mark.parametrize("block", [ngram_join.BLOCK, 1])
-def test_groups_equal_those_of_all_pairs(documents, rows, nothing, monkeypatch, block):
+@pytest.mark.parametrize("block, percent", [(ngram_join.BLOCK, 80), (1, 80), (ngram_join.BLOCK, 50)])
+def test_groups_equal_those_of_all_pairs(documents, rows, nothing, monkeypatch, block, percent):
     monkeypatch.setattr(ngram_join, "BLOCK", block)
     sets, holders = [], {}
     for k, t in rows:
@@ -79,17 +79,26 @@ def test_groups_equal_those_of_all_pairs(documents, rows, nothing, monkeypatch,
     common = Counter(pair for h in holders.values() for pair in itertools.combinations(h, 2))
     group = list(range(len(sets)))
     for (i, j), n in common.items():
-        if 100 * n >= 80 * (len(sets[i][1]) + len(sets[j][1]) - n) and group[i] != group[j]:
+        if 100 * n >= percent * (len(sets[i][1]) + len(sets[j][1]) - n) and group[i] != group[j]:
             old, new = group[i], group[j]
             group = [new if g == old else g for g in group]
     first = {}
     for (k, _), g in zip(sets, group):
         first[g] = min(first.get(g, k), k)
-    found = ngram_join.similar_groups(documents)
+    found = ngram_join.similar_groups(documents, percent)
     assert sorted(map(tuple, found.collect())) == sorted((k, len(s), first[g]) for (k, s), g in zip(sets, group))
     assert ngram_join.similar_groups(nothing).count() == 0
 
 
+@pytest.mark.parametrize("percent", [30, 60, 80])
+def test_sets_of_different_size_share_a_signature_if_they_can_match(percent):
+    rng = np.random.default_rng(2)
+    for n in [*range(1, 40), 100, 333]:
+        large = np.sort(rng.integers(0, 2**64, n, dtype=np.uint64))
+        small = np.sort(rng.choice(large, -(-n * percent // 100), replace=False))
+        assert np.intersect1d(ngram_join.signatures(large, percent), ngram_join.signatures(small, percent)).size
+
+
 def test_sets_that_share_a_signature_give_rows_in_proportion(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK", 4)
     text = " ".join(f"w{i}" for i in range(60))
