@@ -5,8 +5,7 @@ URLs: a URL is a set of tokens (labels of its host, parts of its path, names of
 FP-growth finds combinations of tokens that go together with a bad label, often enough (support) and reliably enough
 (confidence).  A mined rule blocks a URL that has all its tokens.  Tokens that always come together count as one item,
 so that URLs with many parameters stay cheap.  Rules are looked up through an inverted index: each is filed under the
-rarest of its items and compared only with URLs that have it.  All steps are DataFrame
-operations.
+rarest of its items and compared only with URLs that have it.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
