@@ -53,6 +53,10 @@ def normalize_to_standards(current: DataFrame, samples: SampleSet) -> DataFrame:
     at, place = ["sample_id", "rt1"], ["sample_id", "rt1", "rt2"]
     near = nearest(areas, standards, ["sample_id"], "rt1")
     first = materialise(near.join(standards.withColumnRenamed("rt1", "near"), ["sample_id", "near"]).drop("near"), "standards-by-time")
-    chosen = (nearest(areas, first, at, "rt2").join(first.withColumnRenamed("rt2", "near"), [*at, "near"])
-              .groupBy(*place).agg(F.min_by(F.struct("standard_id", "factor"), "ord").alias("s")))
-    return areas.join(chosen, place, "left").selectExpr("feature_id", "sample_id", "area", "s.standard_id", "s.factor", "area * s.factor AS corrected_area")
+    # mostly one standard is nearest already; only where several are does the second time decide
+    by_time = first.groupBy(*at).agg(F.count("*").alias("n"), F.first(F.struct("standard_id", "factor")).alias("only"))
+    tied = areas.join(by_time.filter("n > 1"), at, "left_semi")
+    chosen = (nearest(tied, first, at, "rt2").join(first.withColumnRenamed("rt2", "near"), [*at, "near"])
+              .groupBy(*place).agg(F.min_by(F.struct("standard_id", "factor"), "ord").alias("best")))
+    found = areas.join(by_time, at, "left").join(chosen, place, "left").withColumn("s", F.expr("IF(n = 1, only, best)"))
+    return found.selectExpr("feature_id", "sample_id", "area", "s.standard_id", "s.factor", "area * s.factor AS corrected_area")
