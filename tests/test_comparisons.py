@@ -7,7 +7,7 @@ import shutil
 import numpy as np
 import pytest
 
-from chromaflow.operators import coelution, countries, standards
+from chromaflow.operators import coelution, countries, passing, standards
 from chromaflow.plans import streams
 from chromaflow.sources.sheet import Sample, SampleSet
 from conftest import sf_dir
@@ -53,6 +53,20 @@ def test_partners_equal_trying_all_pairs(spark, rows, monkeypatch):
     assert coelution.coeluting_partners(sheet(spark, rows).limit(0), SAMPLES, FLOOR).count() == 0
 
 
+def test_copies_of_a_feature_do_not_grow_with_the_features_around_it(spark, monkeypatch):
+    met, copies = passing.meet, []
+
+    def counted(held, others, *rest):
+        copies.append((held.count(), others.count()))
+        return met(held, others, *rest)
+
+    monkeypatch.setattr(passing, "meet", counted)
+    crowd = [(i, 120.0 + i / 1000, 1.2, None, [200.0 + i % 7 + k for k in range(13)]) for i in range(3000)]
+    found = coelution.coeluting_partners(sheet(spark, crowd), SAMPLES, FLOOR)
+    assert {r["n_coeluting"] for r in found.collect()} == {2999}
+    assert copies[0][0] == 3000 and copies[0][1] <= 4 * 3000
+
+
 def test_country_tests_equal_the_textbook_formula(spark, rows, monkeypatch):
     monkeypatch.setattr(countries, "BLOCK", 20)
     placed = [s for s in SAMPLES.samples if s.country]
