@@ -2,7 +2,10 @@
 
 import random
 
-from chromaflow.operators import families
+import pytest
+from pyspark.sql import functions as F
+
+from chromaflow.operators import families, passing
 from chromaflow.operators.graph import components
 
 
@@ -17,8 +20,10 @@ def cosine(a, b):
     return sum(v * b.get(m, 0) for m, v in a.items()) / (norm + 1e-10)
 
 
-def test_families_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(families, "BLOCK", 40)
+@pytest.mark.parametrize("block, part", [(40, 2048), (40, 3), (16384, 5)])
+def test_families_equal_those_of_all_pairs(spark, monkeypatch, block, part):
+    monkeypatch.setattr(families, "BLOCK", block)
+    monkeypatch.setattr(families, "PART", part)
     rng = random.Random(11)
     shapes = [{rng.randint(40, 90): rng.uniform(1, 100) for _ in range(6)} for _ in range(12)]
     spectra = [{m: round(v * rng.uniform(0.6, 1.6), 2) for m, v in rng.choice(shapes).items()} for _ in range(150)]
@@ -41,3 +46,18 @@ def test_families_equal_those_of_all_pairs(spark, monkeypatch):
     sheet = spark.createDataFrame(rows, "feature_id BIGINT, cas STRING, spectrum STRING, spectrum_pairs STRING")
     assert sorted(map(tuple, families.spectral_families(sheet).collect())) == sorted(expected)
     assert families.spectral_families(sheet.limit(0)).count() == 0
+
+
+def test_a_spectrum_passes_half_of_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(families, "BLOCK", 20)
+    met, seen = passing.meet, []
+
+    def counted(held, others, *rest):
+        seen.append((held.count(), others.count(), held.agg(F.count_distinct("block")).first()[0]))
+        return met(held, others, *rest)
+
+    monkeypatch.setattr(passing, "meet", counted)
+    spectra = [(i, None, f"{50 + i}:7 60:3", None) for i in range(100, 200)]
+    families.spectral_families(spark.createDataFrame(spectra, "feature_id BIGINT, cas STRING, spectrum STRING, spectrum_pairs STRING")).count()
+    (held, others, blocks), = seen
+    assert held == 100 and blocks == 6 and others <= held * (1 + blocks / 2)
