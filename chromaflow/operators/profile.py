@@ -22,6 +22,7 @@ from chromaflow.functions.arrays import q
 from chromaflow.operators.current import export_stats
 from chromaflow.operators.reshape import sql_str
 from chromaflow.sources.sheet import SPECTRUM_COLUMNS
+from chromaflow.sources.tables import materialise
 
 # Output columns of optional steps; filled columns let a rerun skip the step.
 STEP_OUTPUT_COLUMNS = ["base_mass", "ri_lib", "ri_source", "confidence_level", "keep", "area_ave"]
@@ -127,9 +128,13 @@ def repeated_rows(sheet: DataFrame, compare: list[str]) -> tuple[DataFrame, Data
     Copies of one export are equal, so the latest export is reduced to one
     row and a copy count by a partial aggregation; no step gathers all rows
     of one feature into a single task.
+
+    Repeated features are found from two columns and written first.  They are
+    usually few, so Spark sends them to the wide rows instead of shuffling the
+    whole sheet, and everything else reads only the rows of those features.
     """
-    stats = export_stats(sheet).filter("n_rows > 1")
-    multi = sheet.join(stats.selectExpr("feature_id", "exported_at AS _latest"), "feature_id")
+    stats = materialise(export_stats(sheet).filter("n_rows > 1"), "repeated-features")
+    multi = materialise(sheet.join(stats.selectExpr("feature_id", "exported_at AS _latest"), "feature_id"), "repeated-rows")
     rest = [c for c in sheet.columns if c != "feature_id"]
     older_rows = multi.filter("exported_at < _latest").drop("_latest")
     # Copies of the latest export are equal: any one of them stands for all.

@@ -127,6 +127,16 @@ def test_quarantine_plus_current_rows_is_the_raw_sheet(spark, sf):
     assert sum(r.n_rows - 1 for r in rows.values()) == quarantine.count()
 
 
+def test_repeats_are_compared_without_reading_the_whole_sheet_again(spark, tmp_path):
+    from chromaflow.operators import profile
+
+    path = str(tmp_path / "sheet")
+    spark.range(40).selectExpr("id DIV 2 + id % 3 AS feature_id", "timestamp_seconds(id) AS exported_at", "id % 5 AS area").write.parquet(path)
+    report, quarantine = profile.repeated_rows(spark.read.parquet(path), ["area"])
+    assert report.count() and quarantine.count()
+    assert not any(path in f for table in (report, quarantine) for f in table.inputFiles())
+
+
 def test_resumed_run_equals_uninterrupted_run(spark, tmp_path):
     from chromaflow.plans import pipeline
 
