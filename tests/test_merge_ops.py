@@ -13,7 +13,7 @@ import random
 import pytest
 
 from chromaflow.functions import spectra as S
-from chromaflow.operators import merge
+from chromaflow.operators import matching, merge
 
 
 def sequential_groups(order, edges):
@@ -226,3 +226,27 @@ def test_settings_of_the_merge_are_compared(spark, small):
     assert found[1] == (summary.n_candidates, summary.n_edges, summary.n_groups, summary.n_absorbed)
     assert all(found[2][k] >= found[1][k] >= found[3][k] and found[2][k] >= found[4][k] >= found[3][k] for k in (0, 1))
     assert found[5][0] == found[1][0] and found[5][1] <= found[1][1]
+
+
+@pytest.mark.parametrize("cut", [16384, 30])
+def test_scored_pairs_equal_scoring_every_candidate(spark, monkeypatch, cut):
+    monkeypatch.setattr(matching, "SLICE", cut)
+    monkeypatch.setattr(matching, "PART", cut)
+    rng = random.Random(5)
+    spectra = [" ".join(f"{m}:{rng.choice([0, 5, 5, 20, rng.random() * 100])}" for m in rng.sample(range(40, 50), rng.randint(1, 8))) for _ in range(250)]
+    spectra += ["", "50.5:3", "41:2", "41:2 42:2", "41:4", "41:0"]
+    rows = [(i, rng.randint(0, 300), rng.choice([10.0 * rng.randint(-5, 20), rng.uniform(-50, 200)]), rng.uniform(0, 3), rng.choice([73.0, 73.0, 91.0, None]), s)
+            for i, s in enumerate(spectra)]
+    unknowns = (spark.createDataFrame(rows, "feature_id BIGINT, ord BIGINT, rt1 DOUBLE, rt2 DOUBLE, base_mass DOUBLE, spectrum STRING")
+                .selectExpr("*", f"{S.vector_tokens('spectrum')} AS tok").selectExpr("*", f"{S.vector_valid('tok')} AS valid")
+                .selectExpr("*", f"CASE WHEN valid THEN {S.vector('tok')} END AS vec").persist())
+    scores = lambda df: {(r.id_a, r.id_b): (r.base_mass, r.ndp, r.disco) for r in df.collect()}
+    for box in ((10.0, 0.5, True), ((5.0, 10.0), (0.0, 0.3), False)):
+        pairs = merge.candidate_pairs(unknowns, *box).persist()
+        expected, found = scores(merge.similarities(pairs, unknowns)), scores(matching.scored_pairs(unknowns, *box))
+        assert found.keys() == expected.keys() and len(found) > 100
+        assert all(found[p][0] == expected[p][0] and found[p][1:] == pytest.approx(expected[p][1:]) for p in found)
+        assert matching.count_pairs(unknowns, *box).first()[0] == pairs.count()
+        for k, measure in ((1, "ndp"), (2, "disco")):
+            few = scores(matching.scored_pairs(unknowns, *box, matching=(measure, 0.7)))
+            assert few.keys() == {p for p, s in expected.items() if s[k] is not None and s[k] >= 0.7}
