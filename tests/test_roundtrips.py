@@ -19,6 +19,7 @@ from chromaflow.operators import censor, reshape
 from chromaflow.plans import merge as merge_jobs
 from chromaflow.plans import streams
 from chromaflow.plans.common import load
+from chromaflow.sources.sheet import Sample, SampleSet
 from conftest import sf_dir
 
 
@@ -33,6 +34,20 @@ def test_long_then_wide_gives_back_the_sheet(spark, sf):
     assert back.exceptAll(wide).count() == 0 and wide.exceptAll(back).count() == 0
 
 
+def test_scattered_cells_become_columns_without_being_aggregated(spark):
+    samples = SampleSet([Sample(s, k, "real", None) for k, s in enumerate(["b", "a", "it's"], 1)])
+    cells = [(f, s, float(10 * f + k)) for f in range(1, 400) for k, s in enumerate(samples.ids) if (f + k) % 3]
+    cells += [(None, "a", 5.0), (900, "not in the sheet", 1.0), (901, "a", None), (902, "b", float("nan"))]
+    long = spark.createDataFrame(cells, "feature_id BIGINT, sample_id STRING, area DOUBLE").repartition(7, "area")
+    wide = reshape.to_wide(long, samples)
+    found = {r[0]: tuple(map(str, r[1:])) for r in wide.collect()}
+    expected = {f: tuple(str(float(10 * f + k)) if (f + k) % 3 else "None" for k in range(3)) for f in range(1, 400)}
+    empty = ("None",) * 3
+    assert found == expected | {None: ("None", "5.0", "None"), 900: empty, 901: empty, 902: ("nan", "None", "None")}
+    # a hash table of all cells of a task would outgrow its memory
+    assert "Aggregate" not in wide._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_merging_keeps_the_area_total(spark, sf):
     inp = load(spark, sf_dir(sf))
