@@ -111,6 +111,22 @@ def test_nearest_standard_is_chosen_in_every_sample(spark, rows):
     assert without.count() and without.filter("standard_id IS NOT NULL OR corrected_area IS NOT NULL").count() == 0
 
 
+def test_standards_are_found_across_narrow_ranges_and_without_joining_areas(spark, rows, monkeypatch):
+    # few standards, so that most ranges of retention times have none of their own
+    rows = [(i, a, b, "IS" if i in (3, 77, 202) else None, areas) for i, a, b, _, areas in rows]
+    whole = standards.normalize_to_standards(sheet(spark, rows), SAMPLES)
+    assert "LeftOuter" not in whole._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(standards, "RANGE", 4.0)
+    monkeypatch.setattr(standards, "SLICE", 3)
+    monkeypatch.setattr(passing, "BATCH", 2)
+    found = list(map(tuple, standards.normalize_to_standards(sheet(spark, rows), SAMPLES).collect()))
+    marks = [r for r in rows if r[3] == "IS"]
+    expected = {(i, s): min(((round(abs(a - m[1]), 3), round(abs(b - m[2]), 3), -m[0], m[0]) for m in marks if (m[4][k] or 0) > 0), default=(None,))[-1]
+                for i, a, b, _, areas in rows for k, s in enumerate(SAMPLES.ids) if (areas[k] or 0) > 0}
+    assert {r[:2]: r[3] for r in found} == expected and len(found) == len(expected)
+    assert sorted(found, key=str) == sorted(map(tuple, whole.collect()), key=str)
+
+
 def test_injection_totals_survive_splits_and_a_restart(spark, tmp_path):
     folder = sf_dir("sf0.001")
     whole = {r["injection_id"]: r for r in streams.stream_injection_totals(spark, folder).collect()}
