@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chromaflow.operators import distribution as dist
 from chromaflow.operators import kde, mixture, reshape
 from chromaflow.plans.common import DEFAULT_CUTOFF, load
-from chromaflow.sources.sheet import table_path
+from chromaflow.sources.sheet import SampleSet, table_path
 from chromaflow.sources.tables import materialise
 
 
@@ -21,6 +21,11 @@ def log_areas(spark: SparkSession, folder: str) -> DataFrame:
     return dist.log10_values(positive_areas(spark, folder))
 
 
+def log_areas_of(features: DataFrame, samples: SampleSet) -> DataFrame:
+    """The same values from a table of current features."""
+    return dist.log10_values(dist.positive_values(reshape.to_long(features, samples)))
+
+
 def area_summary(spark: SparkSession, folder: str) -> DataFrame:
     return dist.area_summary(spark, positive_areas(spark, folder))
 
@@ -83,9 +88,9 @@ def mixture_curves(spark: SparkSession, folder: str) -> DataFrame:
     return two_pass(log_areas(spark, folder), build)
 
 
-def estimates(spark: SparkSession, folder: str) -> dict:
+def estimates(spark: SparkSession, log_values: DataFrame) -> dict:
     """KDE valley, mixture crossing and their combinations, as numbers."""
-    x = log_areas(spark, folder).persist()
+    x = log_values.persist()
     try:
         stats = kde.curve_stats(x)
         valley = kde.kde_cutoff(spark, kde.kde_curve(spark, x, stats=stats)).collect()[0]
@@ -99,7 +104,7 @@ def estimates(spark: SparkSession, folder: str) -> dict:
 
 
 def estimate_detection_cutoff(spark: SparkSession, folder: str) -> DataFrame:
-    e = estimates(spark, folder)
+    e = estimates(spark, log_areas(spark, folder))
     cols = ["n_values", "kde_cutoff", "n_minima", "gmm_cutoff", "cutoff_high", "cutoff_low", "cutoff_mean"]
     return spark.createDataFrame([tuple(e[c] for c in cols)],
                                  "n_values BIGINT, kde_cutoff DOUBLE, n_minima INT, gmm_cutoff DOUBLE, "
@@ -107,6 +112,6 @@ def estimate_detection_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_cutoff(spark: SparkSession, folder: str, custom: float = DEFAULT_CUTOFF) -> DataFrame:
-    e = estimates(spark, folder)
+    e = estimates(spark, log_areas(spark, folder))
     rows = [(c, mixture.resolve_cutoff(e, c, custom)) for c in mixture.CUTOFF_CHOICES]
     return spark.createDataFrame(rows, "choice STRING, cutoff DOUBLE")

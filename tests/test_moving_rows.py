@@ -25,6 +25,18 @@ def final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def test_cutoff_comes_from_the_features_already_written(spark, small, monkeypatch):
+    def read_again(*_):
+        raise AssertionError("the sheet is read again")
+
+    run = pipeline.Run(spark, small, tempfile.mkdtemp(prefix="chromaflow-run-"))
+    features = run.features()
+    want = cutoff.estimates(spark, cutoff.log_areas(spark, small))
+    monkeypatch.setattr(cutoff, "log_areas", read_again)
+    assert run.cutoff(features) == 18250.0
+    assert spark.read.parquet(run.path("cutoff")).first()["kde_cutoff"] == pytest.approx(want["kde_cutoff"])
+
+
 def test_detected_areas_are_found_once_for_all_judgements(inp):
     judged = pipeline.judged_rows(inp.current, inp.samples, pipeline.priority.Rules(18250.0)).select("dn", "sample_mean", "sample_median", "priority")
     # every comparison names the cutoff twice; each judgement for itself would make four of them
