@@ -25,6 +25,11 @@ def final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def test_merging_reads_and_moves_the_sheet_once(inp, spark):
+    run = MergeRun(spark, inp.current, inp.samples, summed=inp.summed)
+    assert final_plan(merge_unknowns(run, inp.keyed())).count("feature_sheet.parquet") == 1
+
+
 def test_cutoff_comes_from_the_features_already_written(spark, small, monkeypatch):
     def read_again(*_):
         raise AssertionError("the sheet is read again")
