@@ -30,6 +30,12 @@ def test_merging_reads_and_moves_the_sheet_once(inp, spark):
     assert final_plan(merge_unknowns(run, inp.keyed())).count("feature_sheet.parquet") == 1
 
 
+def test_numbered_rows_are_not_shuffled_again(spark):
+    numbered = global_row_number(spark.range(1000).select((F.col("id") * 7919 % 1000).alias("k")), ["k"], partitions=5)
+    assert "hashpartitioning" not in final_plan(numbered)
+    assert numbered.filter("row_no <> k + 1").isEmpty() and numbered.count() == 1000
+
+
 def test_cutoff_comes_from_the_features_already_written(spark, small, monkeypatch):
     def read_again(*_):
         raise AssertionError("the sheet is read again")
