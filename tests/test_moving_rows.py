@@ -30,6 +30,14 @@ def test_merging_reads_and_moves_the_sheet_once(inp, spark):
     assert final_plan(merge_unknowns(run, inp.keyed())).count("feature_sheet.parquet") == 1
 
 
+def test_unknowns_are_the_same_without_moving_areas(inp):
+    columns = ["feature_id", "ord", "name", "base_mass", "total_area", "valid", "vec"]
+    whole = merge.unknown_features(inp.current, inp.samples).select(columns)
+    summed = merge.unknown_features(inp.summed, inp.samples, area="total_area").select(columns)
+    assert whole.count() == summed.count() > 0 and whole.exceptAll(summed).isEmpty()
+    assert not set(inp.samples.ids) & set(inp.summed.columns)
+
+
 def test_numbered_rows_are_not_shuffled_again(spark):
     numbered = global_row_number(spark.range(1000).select((F.col("id") * 7919 % 1000).alias("k")), ["k"], partitions=5)
     assert "hashpartitioning" not in final_plan(numbered)
